@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        # A local-mode session runs every executor on this machine, so a local
+        # folder is shared storage here; a cluster must name its own.
+        root = tempfile.mkdtemp(prefix="cairn-checkpoint-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage"
