@@ -139,3 +139,68 @@ def cluster_points_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("file_name", "line_no", "x", "y", "kmeans_own", "kmeans_library", "dbscan_own",
                       F.when(F.col("dbscan_own") > 0, F.col("dbscan_own") - 1).otherwise(F.lit(-1)).cast("int")
                       .alias("dbscan_library"))
+
+
+def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-component full-covariance mixture per file by EM; each point labelled by its most responsible component."""
+    from cairn.operators.gmm import gaussian_mixture as fit_mixture
+    lab = fit_mixture(points(spark, tables_dir), FILE, k=K, max_iter=100, tol=1e-4, seed=SEED)
+    return lab.select("file_name", "line_no", "cluster")
+
+
+def _agglomerate(spark: SparkSession, tables_dir: str, linkages: list[str]) -> DataFrame:
+    from cairn.operators.agglomerative import agglomerative
+    return agglomerative(points(spark, tables_dir), FILE, "line_no", XY, K, linkages)
+
+
+def agglomerative_single(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-linkage agglomeration of each file to six clusters, numbered by lowest line_no."""
+    return _agglomerate(spark, tables_dir, ["single"]).select("file_name", "line_no", "cluster")
+
+
+def agglomerative_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete- and average-linkage agglomeration of each file to six clusters."""
+    return _agglomerate(spark, tables_dir, ["complete", "average"]).select("file_name", "line_no", "linkage", "cluster")
+
+
+def agglomerative_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ward agglomeration (least increase in within-cluster squared error) of each file to six clusters."""
+    return _agglomerate(spark, tables_dir, ["ward"]).select("file_name", "line_no", "cluster")
+
+
+def agglomerative_microcluster(spark: SparkSession, tables_dir: str, micro_clusters: int = 400) -> DataFrame:
+    """Approximate Ward clustering of every file through at most ``micro_clusters`` grid micro-clusters.
+
+    This is the mode used for files too large to cluster exactly; it runs on
+    every file here so its labels can be compared with the exact ones.
+    """
+    from cairn.operators.agglomerative import micro_cluster_labels
+    lab = micro_cluster_labels(points(spark, tables_dir), FILE, "line_no", XY, K, ["ward"], micro_clusters)
+    return lab.select("file_name", "line_no", "cluster")
+
+
+def clustering_comparison(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """k-means++, Gaussian mixture, best-of-ten k-means and Ward labels per point, side by side (long form).
+
+    Writes the comparison as CSV partitioned by method.
+    """
+    from cairn.operators.agglomerative import agglomerative
+    from cairn.operators.gmm import gaussian_mixture as fit_mixture
+    pts = points(spark, tables_dir).persist()
+    parts = [
+        km.kmeans(pts, FILE, "line_no", XY, K, "plus_plus", SEED, 50, True).select(
+            "file_name", "line_no", F.lit("kmeans_plus_plus").alias("method"), "cluster"),
+        fit_mixture(pts, FILE, k=K, seed=SEED).select("file_name", "line_no", F.lit("gaussian_mixture").alias("method"),
+                                                      "cluster"),
+        km.kmeans_restarts(pts, FILE, "line_no", XY, K, 10, SEED).select(
+            "file_name", "line_no", F.lit("kmeans_restarts").alias("method"), "cluster"),
+        agglomerative(pts, FILE, "line_no", XY, K, ["ward"]).select(
+            "file_name", "line_no", F.lit("ward").alias("method"), "cluster"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.persist()
+    out.write.mode("overwrite").partitionBy("method").option("header", True).csv(
+        out_dir or scratch_path(spark, "clustering-comparison"))
+    return out
