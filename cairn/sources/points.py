@@ -48,29 +48,25 @@ def read_labeled_points(spark, path: str, file_glob: str = "*.csv") -> DataFrame
 
     Columns named exactly ``x``, ``y`` and ``label`` are used when all three
     exist; otherwise the first three columns are taken as x, y, label.  A file
-    with fewer than three columns is an error.  Rows are numbered 1.. within
-    each file in file order.
+    with fewer than three columns is an error.  ``file_name`` is the
+    ``file_name=<name>`` folder a file sits in (else the file's own name), and
+    ``row_no`` counts its data lines from 1 in file order, numbered by an exact
+    distributed rank.
     """
-    raw = (spark.read.option("header", True).option("pathGlobFilter", file_glob)
-           .option("recursiveFileLookup", True).csv(path))
-    cols = raw.columns
+    from cairn.operators.ranking import global_rank
+    raw = spark.read.option("header", True).option("pathGlobFilter", file_glob).csv(path)
+    cols = [c for c in raw.columns if c != "file_name"]
     if {"x", "y", "label"} <= set(cols):
         chosen = ["x", "y", "label"]
     elif len(cols) >= 3:
         chosen = cols[:3]
     else:
         raise ValueError(f"labelled point files need three columns, found {cols}")
-    # Each file is small relative to a partition and read in order, so the
-    # offset inside the file is the position within its split.
+    name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
     df = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_blk"),
-        F.monotonically_increasing_id().alias("_mid"),
-        F.col(chosen[0]).cast("double").alias("x"),
-        F.col(chosen[1]).cast("double").alias("y"),
-        F.col(chosen[2]).cast("int").alias("label"),
-    )
-    from pyspark.sql import Window
-    w = Window.partitionBy("file_name").orderBy("_blk", "_mid")
-    return df.withColumn("row_no", F.row_number().over(w).cast("int")).select(
-        "file_name", "row_no", "x", "y", "label")
+        name.cast("string").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_blk"), F.monotonically_increasing_id().alias("_mid"),
+        F.col(chosen[0]).cast("double").alias("x"), F.col(chosen[1]).cast("double").alias("y"),
+        F.col(chosen[2]).cast("int").alias("label"))
+    ranked = global_rank(df, [F.col("_path"), F.col("_blk"), F.col("_mid")], "row_no", within=["file_name"])
+    return ranked.select("file_name", F.col("row_no").cast("int").alias("row_no"), "x", "y", "label")
