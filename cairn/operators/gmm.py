@@ -20,7 +20,9 @@ RIDGE = 1e-6
 
 
 def _log_density(i: int) -> F.Column:
-    c = lambda name: F.col(f"_{name}{i}")
+    def c(name):
+        return F.col(f"_{name}{i}")
+
     dx, dy = F.col("x") - c("mx"), F.col("y") - c("my")
     return c("k") - F.lit(0.5) * (dx * dx * c("ia") + F.lit(2.0) * dx * dy * c("ib") + dy * dy * c("ic"))
 
