@@ -35,8 +35,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 class _Powers:
     """Powers of the hash base and of its inverse, extended when a longer chunk comes."""
 
-    up = _powers(_BASE, CHUNK_BYTES)
-    down = _powers(_INVERSE, CHUNK_BYTES)
+    up = _powers(_BASE, CHUNK_BYTES + 1)
+    down = _powers(_INVERSE, CHUNK_BYTES + 1)
 
     @classmethod
     def least(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,26 +75,32 @@ def chunks(at: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]
         first = last
 
 
+def spans(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of True, which also end at the ``cuts`` between texts."""
+    n = len(inside)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    inner = cuts[(cuts > 0) & (cuts < n)]
+    begins[inner] = inside[inner]
+    ends[inner - 1] = inside[inner - 1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each span of bytes, with ``A`` to ``Z`` as ``a`` to ``z``."""
+    up, down = _Powers.least(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
+    return (total[stops] - total[starts]) * down[starts]
+
+
 def word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each chunk: first and last text, the hashes of its words, and each text's number of words."""
     raw, at = text_bytes(texts)
     for first, last in chunks(at):
         data, cuts = raw[at[first]:at[last]], at[first:last + 1] - at[first]
-        n = len(data)
-        if not n:
-            yield first, last, np.empty(0, np.uint64), np.zeros(last - first, np.int64)
-            continue
-        inside = np.zeros(n + 1, dtype=bool)
-        inside[1:] = _IN_WORD[data]
-        begins, ends = inside[1:] & ~inside[:-1], np.zeros(n, dtype=bool)
-        ends[:-1] = inside[1:-1] & ~inside[2:]
-        ends[-1] = inside[-1]
-        inner = cuts[(cuts > 0) & (cuts < n)]
-        begins[inner] = inside[1:][inner]
-        ends[inner - 1] = inside[1:][inner - 1]
-        starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        up, down = _Powers.least(n)
-        total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[:n], out=total[1:])
-        hashes = mix((total[stops] - total[starts]) * down[starts])
-        yield first, last, hashes, np.diff(np.searchsorted(starts, cuts))
+        starts, stops = spans(_IN_WORD[data], cuts)
+        yield first, last, mix(span_hashes(data, starts, stops)), np.diff(np.searchsorted(starts, cuts))
