@@ -31,7 +31,7 @@ def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame, g: list[str]) -> bool:
-    children = e.select(*g, F.col("u").alias("v")).distinct()
+    children = e.select(*g, F.col("u").alias("v"))
     parent_is_child = e.join(children, on=g + ["v"], how="left_semi").limit(1).count()
     if parent_is_child:
         return False
@@ -39,8 +39,7 @@ def _is_star_forest(e: DataFrame, g: list[str]) -> bool:
     return two_parents == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[str], node_col: str = "node",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[str], node_col: str = "node") -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has ``group_cols + [node_col]``; ``edges`` has ``group_cols + [src, dst]``
@@ -49,9 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group_cols: list[st
     g = group_cols
     e = cut(edges.where(F.col("src") != F.col("dst")).select(
         *g, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
-    for _ in range(max_rounds):
-        if _is_star_forest(e, g):
-            break
+    while not _is_star_forest(e, g):
         e = cut(_small_star(_large_star(e, g), g))
     parent = e.select(*g, F.col("u").alias(node_col), F.col("v").alias("component"))
     return nodes.select(*g, node_col).join(parent, on=g + [node_col], how="left").select(
