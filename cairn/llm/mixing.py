@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.decisions import join_decisions
 from cairn.session import cut
 from cairn.tables import read_table
 
@@ -122,6 +123,22 @@ def with_word_count(documents: DataFrame) -> DataFrame:
     return documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
+def copies_in_mix(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``print`` (a hash of the text), ``size``, ``source_size``, ``target`` and ``copies`` of each row."""
+    # Written once, since the texts are only needed for their sizes and prints.
+    sized = cut(with_word_count(documents.select("doc_id", "text", "source")).select(
+        "doc_id", "source", "size", F.xxhash64("text").alias("print")))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("size")), "source", "size")
+    return take_to_targets(sized, "source", "size", [F.col("doc_id"), F.col("print")], targets).drop("source")
+
+
+def repeat_to_mix(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, each as often as it is taken."""
+    copies = copies_in_mix(documents).where("copies > 0").groupBy("doc_id", "print").agg(F.max("copies").alias("_copies"))
+    taken = join_decisions(documents, copies, "inner")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copy", "_copies")
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all documents takes from each of them.
 
@@ -129,9 +146,5 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     document's source should give, and ``taken`` is size times copies.  A null
     source is a source.  Repeated rows are drawn together.
     """
-    # Written once, since the texts are only needed for their sizes and prints.
-    sized = cut(with_word_count(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "source", "size", F.xxhash64("text").alias("print")))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("size")), "source", "size")
-    mixed = take_to_targets(sized, "source", "size", [F.col("doc_id"), F.col("print")], targets)
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return copies_in_mix(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

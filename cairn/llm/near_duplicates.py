@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.decisions import join_decisions
 from cairn.llm.words import mix, word_hashes
 from cairn.operators.components import connected_components
 from cairn.session import cut
@@ -77,7 +78,7 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class`` (null without words) and ``signature`` of every whole text."""
+    """``doc_id``, ``print`` (a hash of the text), ``n_shingles``, ``class`` (null without words) and ``signature``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,14 +87,14 @@ def fingerprints(documents: DataFrame) -> DataFrame:
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
                 marks = _signatures(sets).view(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(at, len(sets)), pa.array(sizes),
+                    batch.column("doc_id").slice(at, len(sets)), batch.column("print").slice(at, len(sets)), pa.array(sizes),
                     pa.array(_class_of(sets).view(np.int64), mask=sizes == 0),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * COORDINATES, pa.int32()), pa.array(marks.ravel())),
-                ], ["doc_id", "n_shingles", "class", "signature"])
+                ], ["doc_id", "print", "n_shingles", "class", "signature"])
                 at += len(sets)
 
-    return documents.select("doc_id", "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, class long, signature array<int>")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("print")).mapInArrow(
+        measure, "doc_id long, print long, n_shingles long, class long, signature array<int>")
 
 
 def _spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
@@ -244,9 +245,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = joined.join(smallest, "component").select("class", "component_id")
     alone = classes.select("class", "rep").join(members, "class", "left").select(
         "class", F.coalesce("component_id", "rep").alias("component_id"))
-    found = prints.select("doc_id", "n_shingles", "class").join(alone, "class", "left").withColumn(
+    found = prints.drop("signature").join(alone, "class", "left").withColumn(
         "component_id", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "print")
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row of each near-duplicate component, and every row without words.
+
+    The row with the smallest id stays; if that id repeats, one of its rows does.
+    """
+    found = cut(near_duplicates(documents).where("n_shingles > 0"))
+    chosen = found.where("kept").groupBy("component_id").agg(F.min("print").alias("chosen"))
+    judged = found.join(chosen.withColumnRenamed("component_id", "_c"), F.col("component_id").eqNullSafe(F.col("_c")))
+    dropped = judged.where(~F.col("kept") | (F.col("print") != F.col("chosen"))).select("doc_id", "print").distinct()
+    left = join_decisions(documents, dropped, "left_anti")
+    repeated = found.groupBy("doc_id", "print").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("doc_id", "print")
+    return join_decisions(left, repeated, "left_anti").unionByName(
+        join_decisions(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

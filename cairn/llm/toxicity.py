@@ -30,13 +30,13 @@ MOST_TEXTS = 20_000
 MOST_ENTRIES = 2_000
 PREFIX_BYTES = (4, 5, 6)
 # How surprising an entry's documents must be (G-statistic) before it counts.
-EVIDENCE = 20.0
+EVIDENCE = 24.0
 NEAR_WORDS = 6
 # Second persons of English, German, French and Spanish.
 SECOND_PERSON = ("you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
                  "tu", "te", "toi", "ton", "ta", "tes", "vous", "votre", "vos", "usted", "ustedes", "ti", "tus")
 FEATURES = ("lexicon_density", "lexicon_hits", "second_person", "capitals", "exclamation", "obfuscation",
-            "hidden_lexicon_density", "n_words")
+            "hidden_lexicon_density")
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(0x80, 256)]] = True
@@ -103,7 +103,7 @@ def text_features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
         some = np.maximum(words, 1)
         out[first:last] = np.stack([
             hits / some, np.log1p(hits), np.bincount(text[aimed], minlength=n) / some, total(_CAPITAL[data]) / size,
-            total(_EXCLAIMS[data]) / size, masked / some, hidden / some, np.log1p(words)], axis=1)
+            total(_EXCLAIMS[data]) / size, masked / some, hidden / some], axis=1)
     return out
 
 
@@ -202,7 +202,7 @@ def fit_toxicity(labelled: DataFrame, trees: int = 20, depth: int = 3, seed: int
         rows.unpersist()
         return None
     enough = len(parts) == 2 and all(min(r["toxic"], r["clean"]) >= 50 for r in parts.values())
-    grown = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed, maxBins=64).fit(
+    grown = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed, maxBins=64, minInstancesPerNode=5).fit(
         rows.where("not calibrates") if enough else rows)
     said = grown.transform(rows.where("calibrates") if enough else rows).select("label", _margin().alias("margin"))
     curve = IsotonicRegression(featuresCol="margin", labelCol="label").fit(said)
