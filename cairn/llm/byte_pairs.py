@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from cairn.tables import read_table
 
 # Fragments remembered in each Python worker; beyond that it starts afresh, which costs time only.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 # Texts are encoded together up to about this size.
 CHUNK_BYTES = 1 << 20
 
@@ -70,7 +71,8 @@ class BytePairs:
         words = {i: bytes(map(alphabet.__getitem__, word)) for word, i in parts["model"]["vocab"].items()}
         self.cut = forced_boundaries(list(words.values())).ravel()
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.words = words | {i: word.encode("utf-8") for word, i in added.items()}
+        words |= {i: word.encode("utf-8") for word, i in added.items()}
+        self.words = [words.get(i, b"") for i in range(max(words) + 1)]
         # Added tokens are found in the text first; what stands between them is cut.
         longest_first = sorted(added, key=len, reverse=True)
         self.added = re.compile(b"(" + b"|".join(re.escape(x.encode("utf-8")) for x in longest_first) + b")") if added else None
@@ -78,7 +80,7 @@ class BytePairs:
         # Ids of fragments met so far, as little-endian 32-bit integers.
         self.known: dict[bytes, bytes] = {b"": b""}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """The token ids of each text, as little-endian 32-bit integers."""
         out, waiting, size = [], [], 0
         for text in texts:
@@ -105,10 +107,13 @@ class BytePairs:
         if len(self.known) > REMEMBERED:
             self.known = {b"": b""}
         known = self.known
-        new = list({x for text in texts for x in text if x not in known})
-        found = self.tokenizer.encode_batch_fast([x.decode("utf-8") for x in new], add_special_tokens=False)
-        known.update((x, np.array(e.ids, dtype="<i4").tobytes()) for x, e in zip(new, found))
-        return [b"".join(map(known.__getitem__, text)) for text in texts]
+        found = [list(map(known.get, text)) for text in texts]
+        new = list({x for text, ids in zip(texts, found) if None in ids for x, i in zip(text, ids) if i is None})
+        if new:
+            encoded = self.tokenizer.encode_batch_fast([x.decode("utf-8") for x in new], add_special_tokens=False)
+            known.update((x, np.array(e.ids, dtype="<i4").tobytes()) for x, e in zip(new, encoded))
+        return [b"".join([known[x] if i is None else i for x, i in zip(text, ids)] if None in ids else ids)
+                for text, ids in zip(texts, found)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
@@ -134,7 +139,7 @@ def encode_column(definition: str, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         pairs = _loaded(definition)
-        ids = pairs.encode([t.encode("utf-8") if t else b"" for t in texts.to_pylist()])
+        ids = pairs.encode(t.as_py().encode("utf-8") if t.is_valid else b"" for t in texts)
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
@@ -148,8 +153,8 @@ def decode_column(definition: str, ids: Column) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         pairs = _loaded(definition)
         ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-        ids = rows.flatten().to_numpy().tolist()
-        return pa.array([pairs.decode(ids[a:z]) for a, z in zip([0, *ends], ends)], pa.string())
+        ids = rows.flatten().to_numpy()
+        return pa.array((pairs.decode(ids[a:z].tolist()) for a, z in zip([0, *ends], ends)), pa.string())
 
     return decode(ids)
 
