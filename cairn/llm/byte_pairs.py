@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 
 from cairn.tables import read_table
 
-# Fragments remembered in each Python worker; beyond that it starts afresh, which costs time only.
-REMEMBERED = 300_000
+# Fragments remembered in each Python worker.  Frequent ones come early; later ones are encoded whenever they occur.
+REMEMBERED = 500_000
 # Texts are encoded together up to about this size.
 CHUNK_BYTES = 1 << 20
+# How byte-level BPE splits a text into words before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -58,30 +61,33 @@ class BytePairs:
     """Encodes and decodes with one byte-level BPE vocabulary, given as the tokenizer's JSON text."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         if parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter["use_regex"]:
             raise ValueError("only plain byte-level BPE vocabularies can be cut at byte pairs")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         alphabet = byte_alphabet()
         words = {i: bytes(map(alphabet.__getitem__, word)) for word, i in parts["model"]["vocab"].items()}
+        ranks = {word: i for i, word in words.items()}
+        merged = [ranks.get(b"".join(bytes(map(alphabet.__getitem__, half)) for half in (m.split(" ") if isinstance(m, str) else m)))
+                  for m in parts["model"]["merges"]]
+        if merged != sorted(merged, key=lambda i: -1 if i is None else i) or None in merged:
+            raise ValueError("the ids of the vocabulary must follow the order of its merges")
         self.cut = forced_boundaries(list(words.values())).ravel()
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         words |= {i: word.encode("utf-8") for word, i in added.items()}
         self.words = [words.get(i, b"") for i in range(max(words) + 1)]
+        self.added_ids = {x.encode("utf-8"): array("i", [i]).tobytes() for x, i in added.items()}
         # Added tokens are found in the text first; what stands between them is cut.
         longest_first = sorted(added, key=len, reverse=True)
         self.added = re.compile(b"(" + b"|".join(re.escape(x.encode("utf-8")) for x in longest_first) + b")") if added else None
-        self.tokenizer = tokenizer
-        # Ids of fragments met so far, as little-endian 32-bit integers.
+        self.fragment_ids = tiktoken.Encoding("fragments", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        # Ids of fragments met so far, as 32-bit integers.
         self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        """The token ids of each text, as little-endian 32-bit integers."""
+        """The token ids of each text, as 32-bit integers."""
         out, waiting, size = [], [], 0
         for text in texts:
             waiting.append(self.fragments(text))
@@ -104,16 +110,16 @@ class BytePairs:
         return [text[a:z] for a, z in zip([0, *cuts], [*cuts, len(text)])]
 
     def _look_up(self, texts: list[list[bytes]]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known = {b"": b""}
         known = self.known
         found = [list(map(known.get, text)) for text in texts]
         new = list({x for text, ids in zip(texts, found) if None in ids for x, i in zip(text, ids) if i is None})
         if new:
-            encoded = self.tokenizer.encode_batch_fast([x.decode("utf-8") for x in new], add_special_tokens=False)
-            known.update((x, np.array(e.ids, dtype="<i4").tobytes()) for x, e in zip(new, encoded))
-        return [b"".join([known[x] if i is None else i for x, i in zip(text, ids)] if None in ids else ids)
-                for text, ids in zip(texts, found)]
+            fresh = {x: self.added_ids.get(x) or array("i", self.fragment_ids(x.decode("utf-8"))).tobytes() for x in new}
+            if len(known) < REMEMBERED:
+                known.update(fresh)
+            found = [[fresh[x] if i is None else i for x, i in zip(text, ids)] if None in ids else ids
+                     for text, ids in zip(texts, found)]
+        return list(map(b"".join, found))
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
@@ -122,8 +128,6 @@ class BytePairs:
 
 @lru_cache(maxsize=2)
 def _loaded(definition: str) -> BytePairs:
-    # Spark runs a task on each core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return BytePairs(definition)
 
 
@@ -141,7 +145,7 @@ def encode_column(definition: str, text: Column) -> Column:
         pairs = _loaded(definition)
         ids = pairs.encode(t.as_py().encode("utf-8") if t.is_valid else b"" for t in texts)
         offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return encode(text)
 
