@@ -1,46 +1,32 @@
-"""Landed JSON search pages: validation and flattening with a declared nested schema."""
+"""Landed JSON search pages: validation and flattening, each body parsed once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Declared schema of one search page; any nested part may be missing.
-PAGE_SCHEMA = """
-results array<struct<
-  primaryAccession: string,
-  uniProtkbId: string,
-  proteinDescription: struct<recommendedName: struct<fullName: struct<value: string>>>,
-  genes: array<struct<geneName: struct<value: string>>>,
-  organism: struct<scientificName: string, taxonId: bigint>,
-  sequence: struct<length: int>>>,
-links struct<next: string>,
-_corrupt string
-"""
-
 
 def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``_page`` (the parsed page) and ``valid``.
+    """Add ``_page`` (the page as a variant, null if invalid) and ``valid``.
 
-    A page is valid when its body is one well-formed JSON object: it parses
-    without a corrupt record and, trimmed, starts with ``{`` and ends with ``}``
-    (so a truncated body, an array or trailing text is invalid).
+    A page is valid when its body is one well-formed JSON object, whatever its
+    fields hold; white space around it is allowed.  Inside brackets a second
+    value after the first would be a second element or an error.
     """
-    parsed = F.from_json(F.col(body_col), PAGE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    body = F.trim(F.col(body_col))
-    valid = (parsed.isNotNull() & parsed["_corrupt"].isNull() & body.startswith("{") & body.endswith("}"))
-    return pages.withColumn("_page", parsed).withColumn("valid", F.coalesce(valid, F.lit(False)))
+    values = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    listed = F.try_variant_get(values, "$", "array<variant>")
+    valid = F.col(body_col).rlike(r"^\s*\{") & (F.size(listed) == 1)
+    return (pages.withColumn("_values", F.when(valid, listed)).withColumn("valid", F.col("_values").isNotNull())
+            .withColumn("_page", F.col("_values")[0]).drop("_values"))
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
     """``page_url, taxonomy_id, page_no, valid, n_results, next_url`` per page."""
     p = parse_pages(pages)
-    ok = F.col("valid")
     return p.select(
         "page_url", "taxonomy_id", "page_no", "valid",
-        F.when(ok & F.col("_page.results").isNotNull(), F.size("_page.results")).cast("int").alias("n_results"),
-        F.when(ok, F.col("_page.links.next")).alias("next_url"),
+        F.size(F.try_variant_get("_page", "$.results", "array<variant>")).cast("int").alias("n_results"),
+        F.try_variant_get("_page", "$.links.next", "string").alias("next_url"),
     )
 
 
@@ -52,16 +38,17 @@ def flatten_results(pages: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = keep or []
     p = parse_pages(pages).where(F.col("valid"))
-    ex = p.select("page_url", *keep, F.posexplode(F.col("_page.results")).alias("position", "r"))
-    names = F.filter(F.transform(F.col("r.genes"), lambda g: g["geneName"]["value"]),
+    ex = p.select("page_url", *keep, F.posexplode(F.try_variant_get("_page", "$.results", "array<variant>")).alias("position", "r"))
+    field = lambda path, kind: F.try_variant_get("r", path, kind)
+    names = F.filter(F.transform(field("$.genes", "array<variant>"), lambda g: F.try_variant_get(g, "$.geneName.value", "string")),
                      lambda v: v.isNotNull() & (v != ""))
     return ex.select(
         "page_url", *keep, F.col("position").cast("int").alias("position"),
-        F.col("r.primaryAccession").alias("accession"),
-        F.col("r.uniProtkbId").alias("entry_id"),
-        F.col("r.proteinDescription.recommendedName.fullName.value").alias("protein_name"),
+        field("$.primaryAccession", "string").alias("accession"),
+        field("$.uniProtkbId", "string").alias("entry_id"),
+        field("$.proteinDescription.recommendedName.fullName.value", "string").alias("protein_name"),
         F.coalesce(F.array_join(names, ", "), F.lit("")).alias("gene_names"),
-        F.col("r.organism.scientificName").alias("organism"),
-        F.col("r.organism.taxonId").cast("long").alias("taxonomy_id"),
-        F.col("r.sequence.length").cast("int").alias("length"),
+        field("$.organism.scientificName", "string").alias("organism"),
+        field("$.organism.taxonId", "long").alias("taxonomy_id"),
+        field("$.sequence.length", "int").alias("length"),
     )

@@ -32,7 +32,7 @@ def parse_point_lines(lines: DataFrame, file_col: str = "file_name", line_no_col
         "file_name", "line_no",
         F.col("_xt").cast("double").alias("x"), F.col("_yt").cast("double").alias("y"),
     ).where(~F.isnan("x") & ~F.isnan("y") & (F.abs("x") < float("inf")) & (F.abs("y") < float("inf")))
-    return parsed.dropDuplicates(["file_name", "line_no"])
+    return parsed
 
 
 def write_point_csv(points: DataFrame, path: str, label_col: str) -> None:
