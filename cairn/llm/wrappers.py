@@ -132,8 +132,20 @@ def fold_repeats(items: list[Item]) -> list[Item]:
     return out
 
 
+def _fold_known(items: list[Item], units: list[tuple]) -> list[Item]:
+    """Replace what repeats elsewhere but stands only once here by its repeated group."""
+    out, i, shapes = [], 0, list(map(_shape, items))
+    while i < len(items):
+        n = next((len(u) for u in units if tuple(shapes[i:i + len(u)]) == u), 0)
+        out.append(("plus", items[i:i + n]) if n else items[i])
+        i += n or 1
+    return out
+
+
 def align(wrapper: list[Item], stream: list[Item]) -> list[Item]:
     """Generalise a wrapper so that it also covers ``stream``; what only one of them holds becomes optional."""
+    units = list({_shape(item)[1]: None for item in [*wrapper, *stream] if item[0] == "plus"})
+    wrapper, stream = _fold_known(wrapper, units), _fold_known(stream, units)
     plain = lambda items: [x for item in items for x in (item[1] if item[0] == "maybe" else [item])]
     old, optional = [], []
     for item in wrapper:
