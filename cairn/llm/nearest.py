@@ -23,6 +23,7 @@ PIVOTS = 24
 # Pivots are chosen among this many vectors, those whose ids have the smallest hashes.
 PIVOT_CANDIDATES = 512
 TILE_ROWS = 4096
+# Candidates that are evaluated first; each later step is twice as large.
 _STEP = 64
 
 
@@ -84,15 +85,20 @@ def search_tile(queries: pd.DataFrame, rows: pd.DataFrame, pivots: dict[int, np.
             bound = (squares + query @ query - apart ** 2) / 2
             bound += 1e-9 * (squares + query @ query) + 1e-3
             order = np.argsort(-bound, kind="stable")
-            best = np.empty((0, 3), dtype=object)
-            for at in range(0, len(order), _STEP):
-                if len(best) >= k and bound[order[at]] < best[k - 1][0]:
-                    break
-                step = order[at:at + _STEP]
-                left = copies[step] - ((ids[step] == query_id) & (points[step] == query).all(axis=1))
+            best: list[tuple[int, int]] = []
+            at, size = 0, _STEP
+            while at < len(order) and not (len(best) >= k and bound[order[at]] < best[-1][0]):
+                step = order[at:at + size]
                 score = _scores(query, points[step])
-                found = [(s, i) for s, i, n in zip(score.tolist(), ids[step].tolist(), left.tolist()) for _ in range(min(n, k))]
+                if len(best) >= k:
+                    step, score = step[score >= best[-1][0]], score[score >= best[-1][0]]
+                left = copies[step] - ((ids[step] == query_id) & (points[step] == query).all(axis=1))
+                step, score, left = step[left > 0], score[left > 0], left[left > 0]
+                first = np.lexsort((ids[step], -score))[:k]
+                found = [(s, i) for s, i, n in zip(score[first].tolist(), ids[step][first].tolist(), left[first].tolist())
+                         for _ in range(min(n, k))]
                 best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
+                at, size = at + size, 2 * size
             out += [(query_id, row, vec_id, score) for score, vec_id in best]
     return pd.DataFrame(out, columns=["query_id", "row", "vec_id", "score"])
 
