@@ -98,9 +98,10 @@ def take_to_targets(rows: DataFrame, source: str, size: str, order: list[Column]
         (F.col("_bucket") < F.coalesce("_cut", F.lit(buckets))).cast("long"), F.lit(0)))
     close = placed.where(at_cut).withColumn("_extra", (
         F.coalesce("_below", F.lit(0)) + F.sum(size).over(in_order) <= F.col("_open")).cast("long"))
-    taken = clear.unionByName(close)
+    # Written after each round, so that no plan holds them all.
+    taken = cut(clear.unionByName(close))
     for _ in range(FILL_ROUNDS):
-        taken = _fill_gaps(taken, size, order)
+        taken = cut(_fill_gaps(taken, size, order))
     return taken.select(
         *rows.columns, "source_size", "target", (F.col("_whole") + F.col("_extra")).alias("copies"))
 
