@@ -28,6 +28,7 @@ SAMPLE_PAGES = 6
 SAMPLE_TOKENS = 2_000
 LONGEST_UNIT = 12
 BROADCAST_BYTES = 32 << 20
+BROADCAST_ROWS = 1 << 19
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -281,14 +282,21 @@ def host_of(url: Column) -> Column:
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``expression``, ``region`` and ``fixed`` from a bounded sample of each host's pages."""
-    hosted = pages.where("html is not null").select("page_id", host_of(F.col("url")).alias("host"), "html")
-    sizes = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    order = F.xxhash64("page_id")
+    # Pages are chosen by narrow rows; only the chosen ones travel with their html.
+    own = pages.where("html is not null").select("page_id", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("print"), "html")
+    narrow = own.select("page_id", "host", "print")
+    sizes = narrow.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    order = F.xxhash64("page_id", "print")
     chance = F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53))
     # Only a few times the sample of a large host are ranked.
-    few = hosted.join(sizes, "host").where(chance * F.col("n") <= 4 * SAMPLE_PAGES)
-    first = Window.partitionBy("host").orderBy(order, "html")
-    sample = few.withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_PAGES)
+    few = narrow.join(sizes, "host").where(chance * F.col("n") <= 4 * SAMPLE_PAGES).drop("n").distinct()
+    first = Window.partitionBy("host").orderBy(order, "page_id")
+    chosen = cut(few.withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_PAGES).select(
+        F.col("page_id").alias("_id"), F.col("host").alias("_host"), F.col("print").alias("_print"), "place"))
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    sample = own.join(chosen, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("host") == F.col("_host"))
+                      & (F.col("print") == F.col("_print"))).dropDuplicates(["host", "place"])
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("place")
