@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.folds import bounded_sample, held_out
 from cairn.llm.words import chunks, mix, span_hashes, spans, text_bytes
+from cairn.session import cut
 from cairn.tables import read_table
 
 THRESHOLD = 0.7
@@ -241,10 +242,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, text: str
 
 
 def learn_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model from a bounded sample of the labelled documents that are not held out."""
+    """A model from a bounded sample of the labelled documents that are not held out.
+
+    The sample holds at most ``MOST_TEXTS`` ids, so it is sent to the documents
+    and no other text is moved; the chosen texts are written once for all passes.
+    """
     usable = labels.where(~held_out("doc_id") & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
     sample = bounded_sample(usable, ["doc_id"], MOST_TEXTS)
-    return fit_toxicity(documents.select("doc_id", "text").join(sample, "doc_id").select("text", "label").where("text is not null"))
+    chosen = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
+    return fit_toxicity(cut(chosen.select("text", "label")))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
