@@ -26,3 +26,9 @@ def distinct_profile(df: DataFrame, order_col: str, columns: list[str]) -> DataF
 def profile_wide(profile: DataFrame, columns: list[str]) -> DataFrame:
     """One column per profiled column, row k holding its k-th distinct value; shorter columns padded with nulls."""
     return profile.groupBy("position").pivot("column_name", columns).agg(F.first("value")).orderBy("position")
+
+
+def write_profile(profile: DataFrame, columns: list[str], path: str) -> None:
+    """Write the wide form as one CSV file with a header; values keep their outer blanks and padding is empty."""
+    (profile_wide(profile, columns).repartition(1).sortWithinPartitions("position").drop("position")
+     .write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))

@@ -13,7 +13,7 @@ from cairn.operators import kmeans as km
 from cairn.operators.dbscan import dbscan as dbscan_labels
 from cairn.operators.neighbors import radius_pairs
 from cairn.operators.scaling import normalize
-from cairn.session import scratch_path
+from cairn.session import cut, scratch_path
 from cairn.sources.points import parse_point_lines, write_point_csv
 from cairn.tables import read_table
 
@@ -126,8 +126,8 @@ def cluster_points_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     return both.select("file_name", "line_no", "x", "y", "dbscan_cluster", "kmeans_cluster")
 
 
-def cluster_points_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand-style and library-style k-means and DBSCAN side by side for each point."""
+def cluster_points_crosscheck(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand-style and library-style k-means and DBSCAN side by side for each point, also written as CSV."""
     pts = points(spark, tables_dir).persist()
     own = km.kmeans(pts, FILE, "line_no", XY, K, "sample", SEED, 100, until_stable=True).select(
         "file_name", "line_no", F.col("cluster").alias("kmeans_own"))
@@ -136,9 +136,11 @@ def cluster_points_crosscheck(spark: SparkSession, tables_dir: str) -> DataFrame
     db = dbscan_labels(pts, FILE, "line_no", XY, 15.0, 4, inclusive=True).select(
         "file_name", "line_no", F.col("cluster").alias("dbscan_own"))
     out = pts.join(own, ["file_name", "line_no"]).join(lib, ["file_name", "line_no"]).join(db, ["file_name", "line_no"])
-    return out.select("file_name", "line_no", "x", "y", "kmeans_own", "kmeans_library", "dbscan_own",
-                      F.when(F.col("dbscan_own") > 0, F.col("dbscan_own") - 1).otherwise(F.lit(-1)).cast("int")
-                      .alias("dbscan_library"))
+    labels = cut(out.select("file_name", "line_no", "x", "y", "kmeans_own", "kmeans_library", "dbscan_own",
+                            F.when(F.col("dbscan_own") > 0, F.col("dbscan_own") - 1).otherwise(F.lit(-1)).cast("int")
+                            .alias("dbscan_library")))
+    labels.write.mode("overwrite").option("header", True).csv(out_dir or scratch_path(spark, "cluster-crosscheck"))
+    return labels
 
 
 def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +173,7 @@ def agglomerative_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agglomerative_microcluster(spark: SparkSession, tables_dir: str, micro_clusters: int = 400) -> DataFrame:
     """Approximate Ward clustering of every file through at most ``micro_clusters`` grid micro-clusters.
 
-    This is the mode used for files too large to cluster exactly; it runs on
-    every file here so its labels can be compared with the exact ones.
+    It needs far less work than the exact jobs on very large files.
     """
     from cairn.operators.agglomerative import micro_cluster_labels
     lab = micro_cluster_labels(points(spark, tables_dir), FILE, "line_no", XY, K, ["ward"], micro_clusters)

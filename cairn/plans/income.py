@@ -12,8 +12,8 @@ from cairn.operators.encoding import (apply_sparse_one_hot, fit_sparse_one_hot,
 from cairn.operators.evaluation import accuracy
 from cairn.operators.linear import fit_logistic, logistic_probability
 from cairn.operators.profile import distinct_profile as profile_columns
-from cairn.operators.profile import profile_wide
-from cairn.session import scratch_path
+from cairn.operators.profile import write_profile
+from cairn.session import cut, scratch_path
 from cairn.tables import read_table
 
 NUMERIC = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
@@ -39,9 +39,14 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_hot_long(df, ["record_id"], CATEGORICAL, vocab)
 
 
-def distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct values of every survey column in order of first appearance."""
-    return profile_columns(census(spark, tables_dir), "record_id", PROFILED)
+def distinct_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct values of every survey column in order of first appearance.
+
+    Also writes them as one CSV with a column per survey column, padded with empty cells.
+    """
+    profile = cut(profile_columns(census(spark, tables_dir), "record_id", PROFILED))
+    write_profile(profile, PROFILED, out_dir or scratch_path(spark, "distinct-profile"))
+    return profile
 
 
 def _labelled_complete(df: DataFrame) -> DataFrame:
@@ -91,8 +96,7 @@ def income_iteration_study(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or scratch_path(spark, "income-study")
     raw = census(spark, tables_dir)
-    profile_wide(profile_columns(raw, "record_id", PROFILED), PROFILED).write.mode("overwrite").option(
-        "header", True).csv(f"{out_dir}/profile")
+    write_profile(profile_columns(raw, "record_id", PROFILED), PROFILED, f"{out_dir}/profile")
     rows = _labelled_complete(raw)
     design = income_design(rows, rows).persist()
     train = design.where(F.col("source") == "data").persist()

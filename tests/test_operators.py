@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from cairn.operators.agglomerative import merge_to_k
+from cairn.operators.agglomerative import agglomerative, merge_to_k, micro_cluster_labels
 from cairn.operators.dbscan import dbscan
 from cairn.operators.neural import Conv1dNet, DenseNet, NetSpec, softmax_cross_entropy
 from cairn.operators.splits import stratified_split
@@ -102,6 +102,17 @@ def test_agglomeration_matches_naive(linkage):
     assert (merge_to_k(x, np.ones(len(x)), 6, linkage) == naive_merge(x, 6, linkage)).all()
 
 
+def test_agglomeration_labels_every_point_beside_a_far_outlier(spark):
+    rng = np.random.default_rng(3)
+    rows = [("f", i, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 10, (300, 2)))] + [("f", 300, 1e6, 1e6)]
+    rows += [("same", i, 1.0, 1.0) for i in range(7)] + [("few", i, float(i), 0.0) for i in range(5)]
+    points = spark.createDataFrame(rows, "file string, id int, x double, y double")
+    want = {("f", 301), ("same", 7)}
+    for labels in (agglomerative(points, ["file"], "id", ["x", "y"], 6, ["single", "ward"]).where("linkage = 'ward'"),
+                   micro_cluster_labels(points, ["file"], "id", ["x", "y"], 6, ["ward"], 100)):
+        assert {tuple(r) for r in labels.groupBy("file").count().collect()} == want
+
+
 @pytest.mark.parametrize("kind", ["mlp", "cnn"])
 def test_network_gradients_match_finite_differences(kind):
     rng = np.random.default_rng(0)
