@@ -92,15 +92,32 @@ def test_word_counts_and_base_scores_are_exact(documents):
     assert all(r["score"] < 0 for r in rows)
 
 
-def test_restaurants_give_probabilities():
+def test_restaurants_give_probabilities(spark):
     import numpy as np
 
-    follows = np.random.default_rng(1).poisson(3, (6, 6)).astype(float)
-    follows[2] = 0
-    fitted = pitman_yor.fit_restaurants(follows)
-    assert fitted.min() > 0 and fitted.sum(axis=1) == pytest.approx(np.ones(6))
-    rare = pitman_yor.fit_rare(np.array([0, 1, 5]), np.array([1, 40, 3]))
-    assert rare[0] < rare[1] < rare[2] and (rare * [1, 40, 3]).sum() == pytest.approx(1)
+    # Made-up texts of which no word is frequent enough to stand out, but each is always followed by the same one.
+    texts = [(i, f"a{i % 900} b{i % 900} c{i % 900}" + " a1 a2" * (i % 7 == 0)) for i in range(2700)]
+    training = spark.createDataFrame(texts, "doc_id long, text string")
+    words, pairs, unseen = pitman_yor.fit_pairs(pitman_yor.count_pairs(training).checkpoint())
+    weight, parent, n = ({r["word"]: r[c] for r in words.collect()} for c in ("weight", "parent", "n"))
+    assert sum(parent.values()) + unseen == pytest.approx(1)
+    # In each restaurant, what the seen pairs keep and what is left to the parent make up all customers.
+    kept = collections.Counter()
+    for r in pairs.collect():
+        assert 1 <= r["tables"] <= r["n"]
+        kept[r["context"]] += r["n"] - pitman_yor.DISCOUNT * r["tables"]
+    assert [kept[w] + weight[w] for w in n] == pytest.approx([n[w] + pitman_yor.STRENGTH for w in n])
+    by_count = pitman_yor.fit_parent(np.array([0, 1, 5]), np.array([1, 40, 3]))
+    assert by_count[0] < by_count[1] < by_count[2] and (by_count * [1, 40, 3]).sum() == pytest.approx(1)
+
+
+def test_rare_words_have_contexts_of_their_own(spark):
+    # Made-up texts: every word is rare, and the asked texts differ only in which word follows which.
+    training = spark.createDataFrame([(i, f"a{i % 900} b{i % 900}") for i in range(2700)], "doc_id long, text string")
+    model, uncommon = pitman_yor.fit_language_model(training)
+    asked = spark.createDataFrame([(0, "a5 b5"), (1, "a5 b6")], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(asked, model, uncommon).collect()}
+    assert scores[0] > scores[1] + 1
 
 
 def test_language_needs_letters_and_learns_from_labels(spark):
