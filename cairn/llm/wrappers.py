@@ -265,8 +265,9 @@ def main_text(page: str, region: list[str], fixed: set[str]) -> str:
         if kind == "text":
             if path not in verdicts:
                 verdicts[path] = judge(path)
-            current = verdicts[path]
-            if current:
+            # A button inside a paragraph leaves the paragraph's own text as it is.
+            if verdicts[path]:
+                current = verdicts[path]
                 pieces.append(value)
         elif value == "br":
             pieces.append(" ")

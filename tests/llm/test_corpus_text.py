@@ -154,6 +154,11 @@ def test_main_text_is_found_without_an_article_tag(spark):
     assert found == {**{i: f"Title {i}\nFish & chips {i}\nMore {i}" for i in range(5)}, 9: "", 10: "", 11: "only text"}
 
 
+def test_a_paragraph_keeps_its_text_before_a_button():
+    page = "<article><p>Some text <button>Copy</button></p><ul><li>An item<select><option>1</select></li></ul></article>"
+    assert wrappers.main_text(page, [], set()) == "Some text\nAn item"
+
+
 def test_wrappers_hold_repeated_and_optional_groups():
     pages = ["<ul><li>a</li><li>b</li></ul><p>x</p>", "<ul><li>c</li></ul><i>new</i><p>y</p>", "<ul><li>d</li><li>e</li><li>f</li></ul><p>z</p>"]
     assert wrappers.write_expression(wrappers.infer_wrapper(pages)) == "<ul>(<li>#</li>)+</ul>(<i>new</i>)?<p>#</p>"
