@@ -1,34 +1,45 @@
 """Main text of web pages from wrappers inferred for each host.
 
 A wrapper is a regular expression without unions over the tags and texts of a
-page.  Streams of the same host are aligned one after the other: a unit that
-follows itself becomes a repeated group, what only some pages hold becomes an
-optional group, and texts that differ become slots.  The slots show which region
-of the host's pages carries their own text; that region is then read from every
-page, without the parts that are menus, notices, adverts and the like.
+page.  All pages of a host that share their outer sections are aligned: a unit
+that follows itself becomes a repeated group, what only some pages hold becomes
+an optional group, and texts that differ become slots.  The slots show which
+region of these pages carries their own text; that region is then read from every
+page, without the parts that are menus, notices, adverts and the like, and without
+texts that most pages hold in the same place.
+
+Tasks align the pages they hold and their wrappers are merged in rounds, so no
+task needs all pages of a host.
 """
 
 from __future__ import annotations
 
 import html
+import pickle
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.session import cut
+from cairn.session import cut, join_model
 from cairn.tables import read_table
 
-# Pages that a host's wrapper is inferred from, chosen by the hash of their ids; it is applied to all.
-SAMPLE_PAGES = 6
-# Tags and texts at the start of a sample page that are aligned; pages are read whole when text is extracted.
-SAMPLE_TOKENS = 2_000
+# Partial wrappers that one task merges in a round.
+MERGED = 16
+# Wrappers and counts of texts that a task holds before it hands them on.
+HELD_WRAPPERS, HELD_TEXTS = 1_000, 1 << 19
+# Sections down to this depth tell which pages share a structure.
+OUTER_DEPTH = 4
+# Fewer pages do not show what belongs to their template.
+LEAST_PAGES = 3
 LONGEST_UNIT = 12
 BROADCAST_BYTES = 32 << 20
-BROADCAST_ROWS = 1 << 19
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -45,6 +56,7 @@ BESIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner pro
     modal overlay newsletter subscribe subscription signup login search share sharing social related recommended comment comments
     disqus reply replies respond discussion copyright legal disclaimer complementary contentinfo tags toolbar skip""".split())
 CONTENT_TAGS = {"article", "main"}
+OUTER_TAGS = {"html", "body", "article", "main", "section", "div", "nav", "header", "footer", "aside"}
 
 
 def _key(tag: str, attributes: str) -> str:
@@ -119,6 +131,8 @@ def fold_repeats(items: list[Item]) -> list[Item]:
         out.append(item)
         shapes.append(_shape(item))
         for n in range(1, min(LONGEST_UNIT, len(out) - 1) + 1):
+            if len(out) <= n or (out[-n - 1][0] != "plus" and shapes[-n - 1] != shapes[-1]):
+                continue
             unit = shapes[-n:]
             if not any(s[0] == "tag" for s in unit):
                 continue
@@ -144,15 +158,16 @@ def _fold_known(items: list[Item], units: list[tuple]) -> list[Item]:
 
 
 def align(wrapper: list[Item], stream: list[Item]) -> list[Item]:
-    """Generalise a wrapper so that it also covers ``stream``; what only one of them holds becomes optional."""
+    """Generalise a wrapper so that it also covers a page or another wrapper; what only one of them holds becomes optional."""
     units = list({_shape(item)[1]: None for item in [*wrapper, *stream] if item[0] == "plus"})
     wrapper, stream = _fold_known(wrapper, units), _fold_known(stream, units)
-    plain = lambda items: [x for item in items for x in (item[1] if item[0] == "maybe" else [item])]
-    old, optional = [], []
-    for item in wrapper:
-        old += item[1] if item[0] == "maybe" else [item]
-        optional += [item[0] == "maybe"] * (len(item[1]) if item[0] == "maybe" else 1)
-    new, out = plain(stream), []
+
+    def plain(items: list[Item]) -> tuple[list[Item], list[bool]]:
+        flat = [(x, item[0] == "maybe") for item in items for x in (item[1] if item[0] == "maybe" else [item])]
+        return [x for x, _ in flat], [optional for _, optional in flat]
+
+    (old, old_optional), (new, new_optional) = plain(wrapper), plain(stream)
+    out: list[Item] = []
 
     def maybe(items: list[Item]) -> None:
         if items and out and out[-1][0] == "maybe":
@@ -160,14 +175,15 @@ def align(wrapper: list[Item], stream: list[Item]) -> list[Item]:
         elif items:
             out.append(("maybe", items))
 
-    matcher = SequenceMatcher(None, list(map(_shape, old)), list(map(_shape, new)), autojunk=False)
+    shapes = list(map(_shape, old)), list(map(_shape, new))
+    same = [(0, 0, len(old))] if shapes[0] == shapes[1] else SequenceMatcher(None, *shapes, autojunk=False).get_matching_blocks()
     i = j = 0
-    for a, b, size in matcher.get_matching_blocks():
+    for a, b, size in same:
         maybe(old[i:a])
         maybe(new[j:b])
         for k in range(size):
             joined = _join(old[a + k], new[b + k])
-            if optional[a + k]:
+            if old_optional[a + k] or new_optional[b + k]:
                 maybe([joined])
             else:
                 out.append(joined)
@@ -175,22 +191,25 @@ def align(wrapper: list[Item], stream: list[Item]) -> list[Item]:
     return out
 
 
+def read_items(tokens: list[tuple[str, str, tuple[str, ...]]]) -> list[Item]:
+    """The wrapper of a single page."""
+    items: list[Item] = []
+    for kind, value, path in tokens:
+        if kind == "text":
+            text = " ".join(html.unescape(value).split())
+            if text:
+                items.append(("text", text, path))
+        else:
+            items.append(("tag", value if kind == "open" else "/" + value))
+    return fold_repeats(items)
+
+
 def infer_wrapper(pages: list[str]) -> list[Item]:
     """The wrapper of pages of one host, aligned in the given order."""
     wrapper: list[Item] | None = None
     for page in pages:
-        items: list[Item] = []
-        for kind, value, path in read_tokens(page):
-            if kind == "text":
-                text = " ".join(html.unescape(value).split())
-                if text:
-                    items.append(("text", text, path))
-            else:
-                items.append(("tag", value if kind == "open" else "/" + value))
-            if len(items) >= SAMPLE_TOKENS:
-                break
-        folded = fold_repeats(items)
-        wrapper = folded if wrapper is None else align(wrapper, folded)
+        items = read_items(list(read_tokens(page)))
+        wrapper = items if wrapper is None else align(wrapper, items)
     return wrapper or []
 
 
@@ -201,80 +220,94 @@ def write_expression(wrapper: list[Item]) -> str:
     return "".join(parts[item[0]](item) for item in wrapper)
 
 
-def text_region(wrapper: list[Item], n_pages: int) -> tuple[list[str], list[str]]:
-    """The sections around a host's own text, and fixed texts in them that belong to the template.
+def text_region(wrapper: list[Item]) -> list[str]:
+    """The smallest section around all texts that differ or are optional and do not stand beside the text."""
+    own: list[tuple[str, ...]] = []
 
-    The region is the smallest one around all slots that do not stand beside the
-    text.  Where pages mark their article, that mark decides and nothing is fixed.
-    """
-    slots, fixed = [], []
-
-    def visit(items: list[Item]) -> None:
+    def visit(items: list[Item], optional: bool) -> None:
         for item in items:
             if item[0] in ("plus", "maybe"):
-                visit(item[1])
-            elif item[0] != "tag":
-                inside = [any(map(_is_content, item[-1][:i])) for i in range(len(item[-1]))]
-                if not any(map(_beside, item[-1], inside)):
-                    (slots if item[0] == "slot" else fixed).append(item)
-
-    visit(wrapper)
-    # Without differing texts there is nothing to tell a template by.
-    known = slots or fixed
-    if not known:
-        return [], []
-    if any(any(map(_is_content, item[-1])) for item in known):
-        return [], []
-    region = list(known[0][-1])
-    for item in known:
-        region = region[:next((i for i, (a, b) in enumerate(zip(region, item[-1])) if a != b), min(len(region), len(item[-1])))]
-    return region, [item[1] for item in fixed] if slots and n_pages >= 3 else []
-
-
-def main_text(page: str, region: list[str], fixed: set[str]) -> str:
-    """The text of a page's article, one line per block.
+                visit(item[1], optional or item[0] == "maybe")
+            elif item[0] == "slot" or item[0] == "text" and optional:
+                if not _stands_beside(item[-1]):
+                    own.append(item[-1])
+
+    visit(wrapper, False)
+    region = list(own[0]) if own else []
+    for path in own:
+        region = region[:next((i for i, (a, b) in enumerate(zip(region, path)) if a != b), min(len(region), len(path)))]
+    return region
+
+
+def _stands_beside(path: tuple[str, ...]) -> bool:
+    inside = False
+    for key in path:
+        if _beside(key, inside):
+            return True
+        inside = inside or _is_content(key)
+    return False
+
+
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
-    Marked articles are read where a page has them; otherwise the host's region,
-    or the whole page if it lacks that.  White space inside a block becomes one
-    space, and character references are decoded.
+
+def structure_of(tokens: list[tuple[str, str, tuple[str, ...]]]) -> int:
+    """A hash of the outer sections of a page, which pages of one template share."""
+    outer = {path for kind, _, path in tokens if kind == "open" and len(path) <= OUTER_DEPTH}
+    return _hash(*sorted(" ".join(path) for path in outer if all(key.split(".")[0] in OUTER_TAGS for key in path)))
+
+
+def read_blocks(tokens: list[tuple[str, str, tuple[str, ...]]]) -> list[tuple[tuple[str, ...], str]]:
+    """Enclosing sections and text of each block that does not stand beside the text.
+
+    White space inside a block becomes one space, and character references are decoded.
     """
-    marked: list[str] = []
-    regional: list[str] = []
-    whole: list[str] = []
+    blocks: list[tuple[tuple[str, ...], str]] = []
     pieces: list[str] = []
-    current: list[list[str]] = []
-    verdicts: dict[tuple[str, ...], list[list[str]]] = {}
-
-    def judge(path: tuple[str, ...]) -> list[list[str]]:
-        inside = False
-        for key in path:
-            if _beside(key, inside):
-                return []
-            inside = inside or _is_content(key)
-        return [whole] + [marked] * inside + [regional] * (list(path[:len(region)]) == region)
+    current: tuple[str, ...] = ()
+    beside: dict[tuple[str, ...], bool] = {}
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(pieces)).split())
         if block:
-            for blocks in current:
-                if blocks is marked or block not in fixed:
-                    blocks.append(block)
+            blocks.append((current, block))
         pieces.clear()
 
-    for kind, value, path in read_tokens(page):
+    for kind, value, path in tokens:
         if kind == "text":
-            if path not in verdicts:
-                verdicts[path] = judge(path)
+            if path not in beside:
+                beside[path] = _stands_beside(path)
             # A button inside a paragraph leaves the paragraph's own text as it is.
-            if verdicts[path]:
-                current = verdicts[path]
+            if not beside[path]:
+                current = path
                 pieces.append(value)
         elif value == "br":
             pieces.append(" ")
         elif value.split(".")[0] in BLOCKS:
             flush()
     flush()
-    return "\n".join(marked or regional or whole)
+    return blocks
+
+
+def place_of(path: tuple[str, ...], block: str) -> int:
+    """A hash of a text and the sections around it."""
+    return _hash(*path, block)
+
+
+def main_text(page: str | list[tuple[str, str, tuple[str, ...]]], region: list[str], fixed: set[int]) -> str:
+    """The text of a page's article, one line per block.
+
+    Texts whose place is in ``fixed`` belong to the template.  Of the others, those
+    in the region are read, and only marked articles where a page has them; a page
+    without the region is read whole, and so is one that holds nothing but fixed texts.
+    """
+    blocks = read_blocks(list(read_tokens(page)) if isinstance(page, str) else page)
+    own = [b for b in blocks if place_of(*b) not in fixed] if fixed else blocks
+    own = own or blocks
+    for chosen in (lambda path: list(path[:len(region)]) == region, lambda path: any(map(_is_content, path))):
+        own = [b for b in own if chosen(b[0])] or own
+    return "\n".join(block for _, block in own)
 
 
 def host_of(url: Column) -> Column:
@@ -282,48 +315,90 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``expression``, ``region`` and ``fixed`` from a bounded sample of each host's pages."""
-    # Pages are chosen by narrow rows; only the chosen ones travel with their html.
-    own = pages.where("html is not null").select("page_id", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("print"), "html")
-    narrow = own.select("page_id", "host", "print")
-    sizes = narrow.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
-    order = F.xxhash64("page_id", "print")
-    chance = F.shiftrightunsigned(order, 11) / F.lit(float(1 << 53))
-    # Only a few times the sample of a large host are ranked.
-    few = narrow.join(sizes, "host").where(chance * F.col("n") <= 4 * SAMPLE_PAGES).drop("n").distinct()
-    first = Window.partitionBy("host").orderBy(order, "page_id")
-    chosen = cut(few.withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_PAGES).select(
-        F.col("page_id").alias("_id"), F.col("host").alias("_host"), F.col("print").alias("_print"), "place"))
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    sample = own.join(chosen, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("host") == F.col("_host"))
-                      & (F.col("print") == F.col("_print"))).dropDuplicates(["host", "place"])
-
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("place")
-        wrapper = infer_wrapper(list(group["html"]))
-        region, fixed = text_region(wrapper, group["html"].nunique())
-        return pd.DataFrame({"host": [group["host"].iat[0]], "expression": [write_expression(wrapper)],
-                             "region": [region], "fixed": [fixed]})
-
-    return sample.select("host", "html", "place").groupBy("host").applyInPandas(
-        infer, "host string, expression string, region array<string>, fixed array<string>")
+    """``host``, ``structure``, ``expression``, ``region`` and ``fixed`` from all pages of each host."""
+    own = pages.where("html is not null").select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("print"), "html")
+    # Exact copies count as one page together.
+    copies = cut(own.groupBy("host", "print").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    weighed = join_model(own, copies, ["host", "print"], "left").select("host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple[str, int], list[Item]] = {}
+        held: defaultdict[tuple[str, int, int | None], float] = defaultdict(float)
+        part = TaskContext.get().partitionId()
+
+        def handed_on() -> pd.DataFrame:
+            rows = [(host, structure, None, None, part, pickle.dumps(wrapper)) for (host, structure), wrapper in found.items()]
+            rows += [(*key, n, None, None) for key, n in held.items()]
+            found.clear()
+            held.clear()
+            # Whole numbers beside nulls would otherwise become floats and lose digits.
+            return pd.DataFrame(rows, columns=["host", "structure", "place", "n", "part", "wrapper"], dtype=object)
+
+        for batch in batches:
+            for host, page, weight in batch.itertuples(index=False):
+                tokens = list(read_tokens(page))
+                key = host, structure_of(tokens)
+                items = read_items(tokens)
+                found[key] = align(found[key], items) if key in found else items
+                # The entry without a place counts the pages themselves.
+                for place in {None, *(place_of(*b) for b in read_blocks(tokens))}:
+                    held[(*key, place)] += weight
+                if len(found) >= HELD_WRAPPERS or len(held) >= HELD_TEXTS:
+                    yield handed_on()
+        yield handed_on()
+
+    parts = cut(weighed.mapInPandas(read, "host string, structure long, place long, n double, part long, wrapper binary"))
+    counts = parts.where("wrapper is null").groupBy("host", "structure", "place").agg(F.sum("n").alias("n")).where(
+        f"place is null or n > {LEAST_PAGES / 2} - 1e-6")
+    # Sums of shares are compared with a margin for rounding.
+    counts = cut(counts)
+    sizes = counts.where("place is null").select("host", "structure", F.col("n").alias("pages"))
+    fixed = join_model(counts.where("place is not null"), sizes, ["host", "structure"]).where(
+        f"pages > {LEAST_PAGES} - 1e-6 and n > pages / 2 + 1e-6").groupBy("host", "structure").agg(F.sort_array(F.collect_list("place")).alias("fixed"))
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["part", "wrapper"])
+        first, *others = map(pickle.loads, group["wrapper"])
+        for other in others:
+            first = align(first, other)
+        return group.head(1).assign(part=group["part"].iat[0] // MERGED, wrapper=pickle.dumps(first))
+
+    wrappers = parts.where("wrapper is not null").select("host", "structure", "part", "wrapper")
+    most = wrappers.agg(F.max("part")).first()[0] or 0
+    while True:
+        wrappers = cut(wrappers.groupBy("host", "structure", F.floor(F.col("part") / MERGED)).applyInPandas(
+            merge, wrappers.schema))
+        if most < MERGED:
+            break
+        most //= MERGED
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [pickle.loads(w) for w in batch["wrapper"]]
+            yield batch[["host", "structure"]].assign(expression=list(map(write_expression, found)), region=list(map(text_region, found)))
+
+    described = wrappers.mapInPandas(describe, "host string, structure long, expression string, region array<string>")
+    return described.join(fixed, ["host", "structure"], "left")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Add ``text``, the main text of each page; a null page has an empty one."""
 
+    @F.pandas_udf("long")
+    def structure(page: pd.Series) -> pd.Series:
+        return pd.Series([structure_of(list(read_tokens(p))) if p else 0 for p in page], dtype="int64")
+
     @F.pandas_udf("string")
     def extract(page: pd.Series, region: pd.Series, fixed: pd.Series) -> pd.Series:
         listed = lambda x: [] if x is None else list(x)
         return pd.Series([main_text(p, listed(r), set(listed(f))) if p else "" for p, r, f in zip(page, region, fixed)], dtype=object)
 
-    # Most hosts mark their articles and need no region.
-    needed = wrappers.select(F.col("host").alias("_host"), "region", "fixed").where("size(region) > 0 or size(fixed) > 0")
+    needed = wrappers.select(F.col("host").alias("_host"), F.col("structure").alias("_structure"), "region", "fixed").where(
+        "size(region) > 0 or size(fixed) > 0")
     size = needed.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
     side = F.broadcast(needed) if size <= BROADCAST_BYTES else needed
-    joined = pages.join(side, host_of(F.col("url")) == F.col("_host"), "left")
-    return joined.withColumn("text", extract("html", "region", "fixed")).drop("_host", "region", "fixed")
+    joined = pages.join(side, (host_of(F.col("url")) == F.col("_host")) & (structure("html") == F.col("_structure")), "left")
+    return joined.withColumn("text", extract("html", "region", "fixed")).drop("_host", "_structure", "region", "fixed")
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

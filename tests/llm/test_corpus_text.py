@@ -154,6 +154,32 @@ def test_main_text_is_found_without_an_article_tag(spark):
     assert found == {**{i: f"Title {i}\nFish & chips {i}\nMore {i}" for i in range(5)}, 9: "", 10: "", 11: "only text"}
 
 
+def extracted(spark, htmls):
+    pages = spark.createDataFrame([(i, "https://b.example/x", h) for i, h in enumerate(htmls)], "page_id long, url string, html string").repartition(5)
+    return [r["text"] for r in wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).orderBy("page_id").collect()]
+
+
+def test_template_texts_go_from_marked_and_unmarked_pages_of_a_host(spark):
+    # Made-up pages: a menu without a telltale name, and a text that every article repeats.
+    menu = "<div><p>Home</p><p>Prices</p></div>"
+    marked = [f"<body>{menu}<article><p>Story {i}</p><p>Read more on our site</p></article></body>" for i in range(5)]
+    unmarked = [f"<body>{menu}<div><p>Tale {i}</p></div></body>" for i in range(5)]
+    assert extracted(spark, marked + unmarked) == [f"Story {i}" for i in range(5)] + [f"Tale {i}" for i in range(5)]
+
+
+def test_a_text_of_one_page_is_no_template(spark):
+    # Made-up pages, of which one has a heading between its paragraphs.
+    pages = [f"<body><div><p>One {i}</p>{'<h2>Summary</h2>' * (i == 2)}<p>Two {i}</p></div></body>" for i in range(6)]
+    assert extracted(spark, pages) == [f"One {i}\n" + "Summary\n" * (i == 2) + f"Two {i}" for i in range(6)]
+
+
+def test_every_template_of_a_host_has_its_region(spark):
+    # Made-up pages: one template in ten pages, and a menu longer than most pages.
+    menu = "<div>" + "".join(f"<p>Entry {i}</p><i>x</i>" for i in range(900)) + "</div>"
+    pages = [f"<body>{menu}<div class={'rare' if i % 10 == 0 else 'usual'}><p>Text {i}</p></div></body>" for i in range(40)]
+    assert extracted(spark, pages) == [f"Text {i}" for i in range(40)]
+
+
 def test_a_paragraph_keeps_its_text_before_a_button():
     page = "<article><p>Some text <button>Copy</button></p><ul><li>An item<select><option>1</select></li></ul></article>"
     assert wrappers.main_text(page, [], set()) == "Some text\nAn item"
