@@ -102,6 +102,15 @@ def test_agglomeration_matches_naive(linkage):
     assert (merge_to_k(x, np.ones(len(x)), 6, linkage) == naive_merge(x, 6, linkage)).all()
 
 
+def test_single_linkage_merges_equal_distances_by_lowest_rows():
+    line = np.arange(8.0)[:, None]
+    assert merge_to_k(line, np.ones(8), 6, "single").tolist() == [0, 0, 0, 1, 2, 3, 4, 5]
+    rng = np.random.default_rng(5)
+    for k in range(1, 12):
+        grid = rng.integers(0, 7, (25, 2)).astype(float)
+        assert (merge_to_k(grid, np.ones(25), k, "single") == naive_merge(grid, k, "single")).all()
+
+
 def test_agglomeration_labels_every_point_beside_a_far_outlier(spark):
     rng = np.random.default_rng(3)
     rows = [("f", i, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 10, (300, 2)))] + [("f", 300, 1e6, 1e6)]
