@@ -122,6 +122,22 @@ def test_agglomeration_labels_every_point_beside_a_far_outlier(spark):
         assert {tuple(r) for r in labels.groupBy("file").count().collect()} == want
 
 
+def test_mini_batches_do_not_depend_on_partitions_or_arrow_batches(spark):
+    from cairn.operators.neural import final_params, train_networks
+
+    rng = np.random.default_rng(2)
+    rows = [(x.tolist(), int(x[0] > 0), "train", str(i)) for i, x in enumerate(rng.normal(size=(300, 8)))]
+    data = spark.createDataFrame(rows, "features array<double>, label int, split string, key string")
+    spec = NetSpec(name="t", kind="cnn", hidden=[5, 4], epochs=2, batch_size=64, keep_params=True)
+    whole = final_params(train_networks(data.repartition(1), [spec], 8), spec, 8)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        split = final_params(train_networks(data.repartition(4), [spec], 8), spec, 8)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert all(np.array_equal(a, b) for a, b in zip(whole, split))
+
+
 @pytest.mark.parametrize("kind", ["mlp", "cnn"])
 def test_network_gradients_match_finite_differences(kind):
     rng = np.random.default_rng(0)
