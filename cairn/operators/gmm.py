@@ -1,115 +1,148 @@
-"""Full-covariance Gaussian mixtures in two dimensions, fitted by EM per group as DataFrame iterations.
+"""Full-covariance Gaussian mixtures in two dimensions, one for each group of points, fitted by EM.
 
-The E-step is a built-in expression per point (log densities of the k
-components with closed-form 2 x 2 inverses, then log-sum-exp); the M-step is
-one partially aggregated pass of weighted sums per group.  Only the mixture
-parameters (a few numbers per group and component) are rewritten per round.
+The points are packed once into chunks of some thousand.  A round joins each
+group's mixture to its chunks; a task weighs a whole chunk at a time and hands on
+six sums for each component, which are added up for each group.  So a round moves a few numbers
+for each chunk, a large group is spread over many tasks, and a group that has
+settled takes no further part.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.operators.kmeans import CentroidJoiner
-from cairn.session import cut, uniform
+from cairn.session import BROADCAST_ROW_LIMIT, scratch_path, uniform
 
 RIDGE = 1e-6
+CHUNK_POINTS = 8192
+# Rounds in one plan, after which the mixtures are written and those that have settled leave.
+_ROUNDS_A_WRITE = 10
+# Weight, mean and covariance of a component.
+_PARTS = ("weight", "mean_x", "mean_y", "cov_xx", "cov_xy", "cov_yy")
 
 
-def _log_density(i: int) -> F.Column:
-    def c(name):
-        return F.col(f"_{name}{i}")
-
-    dx, dy = F.col("x") - c("mx"), F.col("y") - c("my")
-    return c("k") - F.lit(0.5) * (dx * dx * c("ia") + F.lit(2.0) * dx * dy * c("ib") + dy * dy * c("ic"))
-
-
-def _wide(params: DataFrame, group_cols: list[str], k: int) -> DataFrame:
-    """One row per group: per component the mean, the inverse covariance and the log normaliser."""
-    det = F.col("sxx") * F.col("syy") - F.col("sxy") * F.col("sxy")
-    pre = params.select(
-        *group_cols, "comp", "mx", "my", (F.col("syy") / det).alias("ia"), (-F.col("sxy") / det).alias("ib"),
-        (F.col("sxx") / det).alias("ic"),
-        (F.log("w") - F.lit(math.log(2 * math.pi)) - F.lit(0.5) * F.log(det)).alias("k"), "converged", "ll")
-    names = ["mx", "my", "ia", "ib", "ic", "k"]
-    return pre.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("comp") == i, F.col(n))).alias(f"_{n}{i}") for i in range(k) for n in names],
-        F.max("converged").alias("_conv"), F.max("ll").alias("_ll"))
-
-
-def _responsibilities(joined: DataFrame, k: int) -> DataFrame:
-    lp = [f"_lp{i}" for i in range(k)]
-    df = joined.select(*[c for c in joined.columns if not c.startswith("_")], "_conv", "_ll",
-                       *[_log_density(i).alias(lp[i]) for i in range(k)])
-    df = df.withColumn("_max", F.greatest(*[F.col(c) for c in lp]))
-    return df.withColumn("_lse", F.col("_max") + F.log(sum((F.exp(F.col(c) - F.col("_max")) for c in lp), F.lit(0.0))))
-
-
-def _start(points: DataFrame, group_cols: list[str], k: int, seed: int) -> DataFrame:
-    stats = points.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.var_samp("x").alias("_vx"), F.var_samp("y").alias("_vy"),
-        F.covar_samp("x", "y").alias("_cxy"))
-    distinct = points.select(*group_cols, "x", "y").distinct()
-    w = Window.partitionBy(*group_cols).orderBy(uniform(seed, *group_cols, "x", "y"), "x", "y")
-    means = distinct.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
-        *group_cols, (F.col("_r") - 1).cast("int").alias("comp"), F.col("x").alias("mx"), F.col("y").alias("my"))
-    return means.join(stats, on=group_cols).select(
-        *group_cols, "comp", F.lit(1.0 / k).alias("w"), "mx", "my",
-        (F.coalesce("_vx", F.lit(0.0)) + RIDGE).alias("sxx"), F.coalesce("_cxy", F.lit(0.0)).alias("sxy"),
-        (F.coalesce("_vy", F.lit(0.0)) + RIDGE).alias("syy"), F.lit(False).alias("converged"),
-        F.lit(None).cast("double").alias("ll"))
-
-
-def gaussian_mixture(points: DataFrame, group_cols: list[str], k: int = 6, max_iter: int = 100, tol: float = 1e-4,
-                     seed: int = 42) -> DataFrame:
-    """EM per group from equal weights, k distinct seeded points as means and the group's sample covariance.
-
-    A ridge of 1e-6 is added to every covariance diagonal.  A group stops when
-    its total log-likelihood changes by less than ``tol``.  Returns the points
-    with ``cluster``: the component with the largest responsibility under the
-    final parameters (lowest index on ties).
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def pack_points(points: DataFrame, group: str, id_column: str) -> DataFrame:
+    """``group`` and the arrays ``id``, ``x`` and ``y`` of at most about ``CHUNK_POINTS`` of its points in each row."""
+    sizes = points.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / CHUNK_POINTS).alias("_chunks"))
+    chunk = F.pmod(F.xxhash64(id_column), F.col("_chunks"))
+    packed = points.join(sizes, group).groupBy(group, chunk.alias("_chunk")).agg(F.collect_list(F.struct(F.col(id_column).alias("id"), "x", "y")).alias("p"))
+    return packed.select(group, "p.id", "p.x", "p.y")
+
+
+def start_mixtures(points: DataFrame, group: str, k: int, order: list[Column]) -> DataFrame:
+    """``group`` and ``mixture``: equal weights, the first ``k`` distinct points by ``order`` as means, the sample covariance.
+
+    ``order`` may use ``x``, ``y`` and ``id``, the least id of a point.  A group with fewer distinct points has no mixture.
+    """
+    spread = points.groupBy(group).agg(*[F.coalesce(c, F.lit(0.0)).alias(n) for n, c in (
+        ("xx", F.var_samp("x")), ("xy", F.covar_samp("x", "y")), ("yy", F.var_samp("y")))])
+    distinct = points.groupBy(group, "x", "y").agg(F.min("id").alias("id"))
+    ranked = distinct.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("place") <= k)
+    means = ranked.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("place", "x", "y"))).alias("means")).where(F.size("means") == k)
+    component = lambda m: F.array(F.lit(1.0 / k), m["x"], m["y"], F.col("xx") + RIDGE, F.col("xy"), F.col("yy") + RIDGE)
+    return means.join(spread, group).select(group, F.flatten(F.transform("means", component)).alias("mixture"))
+
+
+def log_densities(x: np.ndarray, y: np.ndarray, mixture: np.ndarray) -> np.ndarray:
+    """The logarithm of each component's weight times its density, one row for each point."""
+    weight, mx, my, xx, xy, yy = mixture.T
+    det = xx * yy - xy * xy
+    dx, dy = x[:, None] - mx, y[:, None] - my
+    with np.errstate(divide="ignore"):
+        return np.log(weight) - np.log(2 * np.pi) - 0.5 * np.log(det) - 0.5 * (dx * dx * yy - 2 * dx * dy * xy + dy * dy * xx) / det
+
+
+def weigh_points(x: np.ndarray, y: np.ndarray, mixture: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each component's share of the points and its weighted first and second moments about its mean; the log-likelihood."""
+    logs = log_densities(x, y, mixture)
+    top = logs.max(axis=1, keepdims=True)
+    total = top + np.log(np.exp(logs - top).sum(axis=1, keepdims=True))
+    shares = np.exp(logs - total)
+    dx, dy = x[:, None] - mixture[:, 1], y[:, None] - mixture[:, 2]
+    return np.stack([(shares * m).sum(axis=0) for m in (1, dx, dy, dx * dx, dx * dy, dy * dy)], axis=1), float(total.sum())
+
+
+def move_mixture(mixture: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The mixture that fits the sums best; a component without any point stays where it is."""
+    n = sums[:, 0]
+    weight = n / n.sum()
+    _, x, y, xx, xy, yy = (sums / np.maximum(n, 1e-300)[:, None]).T
+    moved = np.stack([weight, mixture[:, 1] + x, mixture[:, 2] + y, xx - x * x + RIDGE, xy - x * y, yy - y * y + RIDGE], axis=1)
+    return np.where(n[:, None] > 1e-290, moved, np.concatenate([weight[:, None], mixture[:, 1:]], axis=1))
+
+
+def fit_mixtures(chunks: DataFrame, group: str, start: DataFrame, k: int, most_rounds: int = 100, tolerance: float = 1e-4) -> DataFrame:
+    """Run EM from ``start``; returns ``group``, ``mixture``, ``rounds`` and ``log_likelihood``.
+
+    A group stops once its log-likelihood changes by less than ``tolerance`` from
+    one round to the next.  ``chunks`` comes from :func:`pack_points` and ``start``
+    from :func:`start_mixtures`.
     """
-    pts = points.persist()
-    joiner = CentroidJoiner(pts, group_cols)
-    params = cut(_start(pts, group_cols, k, seed))
-    for _ in range(max_iter):
-        wide = _wide(params, group_cols, k)
-        resp = _responsibilities(joiner.attach(wide), k)
-        r = [F.exp(F.col(f"_lp{i}") - F.col("_lse")) for i in range(k)]
-        aggs = [F.sum("_lse").alias("_newll"), F.first("_conv").alias("_conv"), F.first("_ll").alias("_oldll"),
-                F.count(F.lit(1)).alias("_n")]
-        for i in range(k):
-            aggs += [F.sum(r[i]).alias(f"_s0_{i}"), F.sum(r[i] * F.col("x")).alias(f"_sx_{i}"),
-                     F.sum(r[i] * F.col("y")).alias(f"_sy_{i}"), F.sum(r[i] * F.col("x") * F.col("x")).alias(f"_sxx_{i}"),
-                     F.sum(r[i] * F.col("x") * F.col("y")).alias(f"_sxy_{i}"),
-                     F.sum(r[i] * F.col("y") * F.col("y")).alias(f"_syy_{i}")]
-        sums = resp.groupBy(*group_cols).agg(*aggs)
-        comps = []
-        for i in range(k):
-            nk = F.col(f"_s0_{i}")
-            mx, my = F.col(f"_sx_{i}") / nk, F.col(f"_sy_{i}") / nk
-            comps.append(F.struct(F.lit(i).alias("comp"), (nk / F.col("_n")).alias("w"), mx.alias("mx"), my.alias("my"),
-                                  (F.col(f"_sxx_{i}") / nk - mx * mx + RIDGE).alias("sxx"),
-                                  (F.col(f"_sxy_{i}") / nk - mx * my).alias("sxy"),
-                                  (F.col(f"_syy_{i}") / nk - my * my + RIDGE).alias("syy")))
-        done = F.col("_conv") | (F.col("_oldll").isNotNull() & (F.abs(F.col("_newll") - F.col("_oldll")) < tol))
-        new = sums.select(*group_cols, F.explode(F.array(*comps)).alias("_c"), done.alias("_done"), "_newll", "_conv").select(
-            *group_cols, "_c.*", F.col("_done").alias("converged"), F.col("_newll").alias("ll"), "_conv")
-        # Converged groups keep their parameters.
-        old = params.select(*group_cols, "comp", *[F.col(c).alias(f"_o_{c}") for c in ("w", "mx", "my", "sxx", "sxy", "syy")])
-        merged = new.join(old, on=group_cols + ["comp"]).select(
-            *group_cols, "comp",
-            *[F.when(F.col("_conv"), F.col(f"_o_{c}")).otherwise(F.col(c)).alias(c) for c in ("w", "mx", "my", "sxx", "sxy", "syy")],
-            "converged", "ll")
-        params = cut(merged)
-        if params.where(~F.col("converged")).limit(1).count() == 0:
+    spark, done = chunks.sparkSession, scratch_path(chunks.sparkSession, "mixtures")
+    name = chunks.schema[group].dataType.simpleString()
+    state = f"`{group}` {name}, mixture array<double>, before double, rounds int, settled boolean"
+    active = _written(start.select(group, "mixture", F.lit(None).cast("double").alias("before"), F.lit(0).alias("rounds"), F.lit(False).alias("settled")), "mixture-start")
+    side = F.broadcast if active.count() <= BROADCAST_ROW_LIMIT // 10 else lambda table: table
+
+    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = [weigh_points(x, y, m.reshape(k, 6)) for x, y, m in zip(frame["x"], frame["y"], frame["mixture"])]
+            yield frame.drop(columns=["x", "y"]).assign(sums=[s.ravel() for s, _ in rows], now=[ll for _, ll in rows])
+
+    def move(parts: pd.DataFrame) -> pd.DataFrame:
+        one, now = parts.iloc[0], parts["now"].sum()
+        settled = one["settled"] or abs(now - one["before"]) < tolerance or one["rounds"] >= most_rounds
+        mixture = one["mixture"] if settled else move_mixture(one["mixture"].reshape(k, 6), np.sum(parts["sums"].tolist(), axis=0).reshape(k, 6)).ravel()
+        return pd.DataFrame({group: [one[group]], "mixture": [mixture], "before": [now], "rounds": [one["rounds"] + (not settled)], "settled": [settled]})
+
+    for n in range(most_rounds + 1):
+        parts = chunks.select(group, "x", "y").join(side(active), group).mapInPandas(weigh, f"{state}, sums array<double>, now double")
+        active = parts.groupBy(group).applyInPandas(move, state)
+        if n % _ROUNDS_A_WRITE and n < most_rounds:
+            continue
+        judged = _written(active, "mixture-round")
+        judged.where("settled").select(group, "mixture", "rounds", F.col("before").alias("log_likelihood")).write.parquet(f"{done}/ended={n}")
+        active = judged.where("not settled")
+        if not active.limit(1).count():
             break
-    resp = _responsibilities(joiner.attach(_wide(params, group_cols, k)), k)
-    best = F.greatest(*[F.col(f"_lp{i}") for i in range(k)])
-    idx = F.when(F.col("_lp0") == best, F.lit(0))
-    for i in range(1, k):
-        idx = idx.when(F.col(f"_lp{i}") == best, F.lit(i))
-    return resp.withColumn("cluster", idx.cast("int")).select(*points.columns, "cluster")
+    return spark.read.parquet(done).drop("ended")
+
+
+def components(mixtures: DataFrame, group: str, k: int) -> DataFrame:
+    """One row for each component, with its weight, mean and covariance in columns of their own."""
+    parts = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda c: F.struct(
+        c.alias("component"), *[F.col("mixture")[c * 6 + i].alias(n) for i, n in enumerate(_PARTS)]))
+    return mixtures.select(group, F.explode(parts).alias("c"), "rounds", "log_likelihood").select(group, "c.*", "rounds", "log_likelihood")
+
+
+def label_points(chunks: DataFrame, group: str, mixtures: DataFrame, k: int) -> DataFrame:
+    """``group``, ``id`` and ``cluster``: the component most responsible for each point, the first on ties."""
+
+    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for own, ids, x, y, mixture in zip(frame[group], frame["id"], frame["x"], frame["y"], frame["mixture"]):
+                yield pd.DataFrame({group: own, "id": ids, "cluster": log_densities(x, y, mixture.reshape(k, 6)).argmax(axis=1)})
+
+    name, id_name = chunks.schema[group].dataType.simpleString(), chunks.schema["id"].dataType.elementType.simpleString()
+    return chunks.join(mixtures.select(group, "mixture"), group).mapInPandas(label, f"`{group}` {name}, id {id_name}, cluster int")
+
+
+def gaussian_mixture(points: DataFrame, group: str, id_column: str, k: int = 6, seed: int = 42) -> DataFrame:
+    """Label each point (``x``, ``y``) with its component of a mixture that starts at ``k`` points drawn by their values.
+
+    A group with fewer than ``k`` distinct points has no labels.
+    """
+    chunks = _written(pack_points(points, group, id_column), "point-chunks")
+    start = start_mixtures(points.withColumn("id", F.col(id_column)), group, k, [uniform(seed, group, "x", "y"), F.col("x"), F.col("y")])
+    return label_points(chunks, group, fit_mixtures(chunks, group, start, k), k).withColumnRenamed("id", id_column)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators import gmm
 from cairn.operators import kmeans as km
 from cairn.operators.dbscan import dbscan as dbscan_labels
 from cairn.operators.neighbors import radius_pairs
@@ -145,9 +146,15 @@ def cluster_points_crosscheck(spark: SparkSession, tables_dir: str, out_dir: str
 
 def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-component full-covariance mixture per file by EM; each point labelled by its most responsible component."""
-    from cairn.operators.gmm import gaussian_mixture as fit_mixture
-    lab = fit_mixture(points(spark, tables_dir), FILE, k=K, max_iter=100, tol=1e-4, seed=SEED)
-    return lab.select("file_name", "line_no", "cluster")
+    return gmm.gaussian_mixture(points(spark, tables_dir), "file_name", "line_no", K, SEED).select("file_name", "line_no", "cluster")
+
+
+def gaussian_mixture_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-component mixture per file by EM from the file's first six distinct points; returns the fitted parameters."""
+    pts = points(spark, tables_dir).persist()
+    chunks = gmm.pack_points(pts, "file_name", "line_no").persist()
+    start = gmm.start_mixtures(pts.withColumnRenamed("line_no", "id"), "file_name", K, [F.col("id")])
+    return gmm.components(gmm.fit_mixtures(chunks, "file_name", start, K), "file_name", K)
 
 
 def _agglomerate(spark: SparkSession, tables_dir: str, linkages: list[str]) -> DataFrame:
@@ -186,13 +193,12 @@ def clustering_comparison(spark: SparkSession, tables_dir: str, out_dir: str | N
     Writes the comparison as CSV partitioned by method.
     """
     from cairn.operators.agglomerative import agglomerative
-    from cairn.operators.gmm import gaussian_mixture as fit_mixture
     pts = points(spark, tables_dir).persist()
     parts = [
         km.kmeans(pts, FILE, "line_no", XY, K, "plus_plus", SEED, 50, True).select(
             "file_name", "line_no", F.lit("kmeans_plus_plus").alias("method"), "cluster"),
-        fit_mixture(pts, FILE, k=K, seed=SEED).select("file_name", "line_no", F.lit("gaussian_mixture").alias("method"),
-                                                      "cluster"),
+        gmm.gaussian_mixture(pts, "file_name", "line_no", K, SEED).select(
+            "file_name", "line_no", F.lit("gaussian_mixture").alias("method"), "cluster"),
         km.kmeans_restarts(pts, FILE, "line_no", XY, K, 10, SEED).select(
             "file_name", "line_no", F.lit("kmeans_restarts").alias("method"), "cluster"),
         agglomerative(pts, FILE, "line_no", XY, K, ["ward"]).select(
