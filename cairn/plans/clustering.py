@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import gmm
 from cairn.operators import kmeans as km
+from cairn.operators.agreement import pair_agreement
 from cairn.operators.dbscan import dbscan as dbscan_labels
 from cairn.operators.neighbors import radius_pairs
 from cairn.operators.scaling import normalize
@@ -211,3 +212,24 @@ def clustering_comparison(spark: SparkSession, tables_dir: str, out_dir: str | N
     out.write.mode("overwrite").partitionBy("method").option("header", True).csv(
         out_dir or scratch_path(spark, "clustering-comparison"))
     return out
+
+
+def clustering_agreement(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far Ward, DBSCAN and k-means agree on each point file of six points or more; also written as CSV.
+
+    DBSCAN's noise counts as one more group.  Scores are those of ``pair_agreement``.
+    """
+    from cairn.operators.agglomerative import agglomerative
+    pts = points(spark, tables_dir).persist()
+    key = ["file_name", "line_no"]
+    labels = agglomerative(pts, FILE, "line_no", XY, K, ["ward"]).select(*key, F.col("cluster").alias("ward"))
+    labels = labels.join(dbscan_labels(pts, FILE, "line_no", XY, 15.0, 4, inclusive=True).select(*key, F.col("cluster").alias("dbscan")), key)
+    labels = cut(labels.join(km.kmeans_restarts(pts, FILE, "line_no", XY, K, n_init=10, seed=SEED).select(*key, F.col("cluster").alias("kmeans")), key))
+    noise = F.col("dbscan") < 0
+    out = labels.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_points"), F.count_distinct(F.when(~noise, F.col("dbscan"))).alias("dbscan_clusters"), F.count_if(noise).alias("dbscan_noise"))
+    for first, second in (("ward", "dbscan"), ("kmeans", "ward"), ("kmeans", "dbscan")):
+        out = out.join(pair_agreement(labels, "file_name", first, second).withColumnRenamed("score", f"{first}_{second}"), "file_name")
+    out = cut(out.where(F.col("n_points") >= K))
+    out.write.mode("overwrite").option("header", True).csv(out_dir or scratch_path(spark, "clustering-agreement"))
+    return out

@@ -118,7 +118,7 @@ def _accuracy_by_split(kind: str, model, df: DataFrame) -> dict:
     return {r["split"]: (r["n"], r["acc"]) for r in rows}
 
 
-def _sweep(kind: str, data: DataFrame, grid: list[tuple[float, int]]) -> list[tuple]:
+def sweep_linear(kind: str, data: DataFrame, grid: list[tuple[float, int]]) -> list[tuple]:
     train = data.where(F.col("split") == "train").persist()
     fit_eval = data.where(F.col("split").isin("train", "val"))
     out = []
@@ -128,25 +128,25 @@ def _sweep(kind: str, data: DataFrame, grid: list[tuple[float, int]]) -> list[tu
     return out
 
 
-def _model_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _vectors(split_rows(spark, tables_dir)).persist()
 
 
 def sweep_regularization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and validation accuracy of logistic regression (500 iterations) and the SVM (1000) for each C."""
-    data = _model_data(spark, tables_dir)
+    data = model_data(spark, tables_dir)
     rows = []
     for kind, iters in (("logreg", 500), ("svm", 1000)):
-        rows += [(kind, c, tr, va) for c, _, tr, va in _sweep(kind, data, [(c, iters) for c in C_GRID])]
+        rows += [(kind, c, tr, va) for c, _, tr, va in sweep_linear(kind, data, [(c, iters) for c in C_GRID])]
     return spark.createDataFrame(rows, "model string, c double, train_acc double, val_acc double")
 
 
 def sweep_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and validation accuracy of logistic regression and the SVM (C = 1) as the iteration limit grows."""
-    data = _model_data(spark, tables_dir)
+    data = model_data(spark, tables_dir)
     rows = []
     for kind in ("logreg", "svm"):
-        rows += [(kind, it, tr, va) for _, it, tr, va in _sweep(kind, data, [(1.0, i) for i in ITER_GRID])]
+        rows += [(kind, it, tr, va) for _, it, tr, va in sweep_linear(kind, data, [(1.0, i) for i in ITER_GRID])]
     return spark.createDataFrame(rows, "model string, max_iter int, train_acc double, val_acc double")
 
 
@@ -172,9 +172,9 @@ def linear_study(spark: SparkSession, tables_dir: str, kind: str, c_iters: int,
     the ``Experiment, Best Hyperparameter, Test Accuracy`` table (four decimals).
     """
     out_dir = out_dir or scratch_path(spark, f"{kind}-study")
-    data = _model_data(spark, tables_dir)
-    c_res = _sweep(kind, data, [(c, c_iters) for c in C_GRID])
-    it_res = _sweep(kind, data, [(1.0, i) for i in ITER_GRID])
+    data = model_data(spark, tables_dir)
+    c_res = sweep_linear(kind, data, [(c, c_iters) for c in C_GRID])
+    it_res = sweep_linear(kind, data, [(1.0, i) for i in ITER_GRID])
     settings = [("C sweep", c, it, tr, va) for c, it, tr, va in c_res] + [
         ("max_iter sweep", c, it, tr, va) for c, it, tr, va in it_res]
     spark.createDataFrame(settings, "experiment string, c double, max_iter int, train_acc double, val_acc double") \
@@ -207,7 +207,7 @@ def protein_svm_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared-hinge linear SVM (C = 1) fitted on train, accuracy on every split."""
-    data = _model_data(spark, tables_dir)
+    data = model_data(spark, tables_dir)
     model = fit_squared_hinge_svm(data.where(F.col("split") == "train"), "features", "label", DIM, C=1.0, max_iter=1000)
     return _predict("svm", model, data).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"), accuracy("pred", "label").alias("accuracy"))
@@ -215,7 +215,7 @@ def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability and predicted class of every complete row, from L2 logistic regression on train + val."""
-    data = _model_data(spark, tables_dir)
+    data = model_data(spark, tables_dir)
     model = fit_logistic(data.where(F.col("split").isin("train", "val")), "vec", "y", C=1.0, max_iter=1000)
     scored = logistic_probability(model, data)
     return scored.select(*KEY, F.col("probability_1").alias("probability"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators.neural import NetSpec, final_params, predict_proba, split_metrics, train_networks
+from cairn.operators.neural import NetSpec, final_params, fit_side_by_side, predict_proba, split_metrics, train_networks
 from cairn.plans import protein_models as pm
 from cairn.session import scratch_path
 
@@ -60,7 +60,7 @@ def mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and validation accuracy for each width, depth and epoch count, one factor at a time."""
-    table = _sweep_table(train_networks(network_rows(spark, tables_dir), _sweep_specs(), DIM))
+    table = _sweep_table(fit_side_by_side(network_rows(spark, tables_dir), _sweep_specs(), DIM))
     return spark.createDataFrame([(s, v, tr, va) for s, v, tr, va, _ in table],
                                  "sweep string, setting int, train_acc double, val_acc double")
 
@@ -69,13 +69,13 @@ def _combined(spark, data, best) -> tuple[str, dict]:
     n, l, e = best["neurons"][0], best["layers"][0], best["epochs"][0]
     name = f"neurons={n}, layers={l}, epochs={e}"
     spec = NetSpec(name=name, hidden=[n] * l, epochs=e)
-    return name, split_metrics(train_networks(data, [spec], DIM), name)
+    return name, split_metrics(fit_side_by_side(data, [spec], DIM), name)
 
 
 def combine_best_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One network with the winning width, depth and epoch count together; accuracy on every split."""
     data = network_rows(spark, tables_dir).persist()
-    best = _winners(_sweep_table(train_networks(data, _sweep_specs(), DIM)))
+    best = _winners(_sweep_table(fit_side_by_side(data, _sweep_specs(), DIM)))
     name, m = _combined(spark, data, best)
     return spark.createDataFrame([(name, m["train"][1], m.get("val", (0, None))[1], m.get("test", (0, None))[1])],
                                  "hyperparameter string, train_acc double, val_acc double, test_acc double")
@@ -89,12 +89,12 @@ def select_and_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     its recorded test accuracy is used.
     """
     rows = []
-    data = pm._model_data(spark, tables_dir)
+    data = pm.model_data(spark, tables_dir)
     refit = data.where(F.col("split").isin("train", "val")).persist()
     test = data.where(F.col("split") == "test")
     for kind, c_iters in (("logreg", 500), ("svm", 1000)):
-        c_res = pm._sweep(kind, data, [(c, c_iters) for c in pm.C_GRID])
-        it_res = pm._sweep(kind, data, [(1.0, i) for i in pm.ITER_GRID])
+        c_res = pm.sweep_linear(kind, data, [(c, c_iters) for c in pm.C_GRID])
+        it_res = pm.sweep_linear(kind, data, [(1.0, i) for i in pm.ITER_GRID])
         for sweep, res, idx, fmt in (("C sweep", c_res, 0, pm._format_c), ("max_iter sweep", it_res, 1,
                                                                              lambda v: f"max_iter={v}")):
             best = pm._first_best(res, idx)
@@ -103,7 +103,7 @@ def select_and_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
             C, it = (best, c_iters) if idx == 0 else (1.0, best)
             acc = pm._accuracy_by_split(kind, pm._fit(kind, refit, C, it), test).get("test", (0, None))[1]
             rows.append((kind, sweep, fmt(best), acc))
-    best = _winners(_sweep_table(train_networks(network_rows(spark, tables_dir), _sweep_specs(), DIM)))
+    best = _winners(_sweep_table(fit_side_by_side(network_rows(spark, tables_dir), _sweep_specs(), DIM)))
     for sweep in ("neurons", "layers", "epochs"):
         if sweep in best:
             rows.append(("mlp", f"{sweep} sweep", f"{sweep}={best[sweep][0]}", best[sweep][2]))
@@ -118,7 +118,7 @@ def protein_mlp_study(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or scratch_path(spark, "mlp-study")
     data = network_rows(spark, tables_dir).persist()
-    table = _sweep_table(train_networks(data, _sweep_specs(), DIM))
+    table = _sweep_table(fit_side_by_side(data, _sweep_specs(), DIM))
     spark.createDataFrame(table, "sweep string, setting int, train_acc double, val_acc double, test_acc double") \
         .drop("test_acc").coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/settings")
     best = _winners(table)
@@ -137,7 +137,7 @@ def cnn1d_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1-D CNN trained 100 epochs (Adam, shuffled batches of 64) on train; class-1 probability of every row."""
     data = network_rows(spark, tables_dir).persist()
     spec = NetSpec(name="cnn", kind="cnn", epochs=100, batch_size=64, keep_params=True)
-    params = final_params(train_networks(data, [spec], DIM), spec, DIM)
+    params = final_params(fit_side_by_side(data, [spec], DIM), spec, DIM)
     scored = predict_proba(data.select(*pm.KEY, "features"), spec, params, DIM)
     return scored.select(*pm.KEY, "probability", "predicted")
 
@@ -150,7 +150,7 @@ def protein_cnn_study(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_path(spark, "cnn-study")
     spec = NetSpec(name="cnn", kind="cnn", epochs=100, batch_size=64, monitor="val_loss", patience=10,
                    restore_best=False, eval_epochs=list(range(1, 101)))
-    metrics = train_networks(network_rows(spark, tables_dir), [spec], DIM)
+    metrics = fit_side_by_side(network_rows(spark, tables_dir), [spec], DIM)
     curve = metrics[metrics["epoch"] > 0].assign(accuracy=lambda d: d.correct / d.n, loss=lambda d: d.loss_sum / d.n)
     spark.createDataFrame(curve[["epoch", "split", "accuracy", "loss"]]).coalesce(1).write.mode("overwrite").option(
         "header", True).csv(f"{out_dir}/learning_curve")

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_END = "end of the page 5d1c0f6e"
+
 
 def parse_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``_page`` (the page as a variant, null if invalid) and ``valid``.
 
     A page is valid when its body is one well-formed JSON object, whatever its
-    fields hold; white space around it is allowed.  Inside brackets a second
-    value after the first would be a second element or an error.
+    fields hold; white space around it is allowed.  Of a name that an object
+    repeats, the last value counts.
     """
-    values = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops at the end of the first value, so a mark behind the body shows whether it got there.
+    values = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit(f',"{_END}"]')))
     listed = F.try_variant_get(values, "$", "array<variant>")
-    valid = F.col(body_col).rlike(r"^\s*\{") & (F.size(listed) == 1)
+    valid = F.col(body_col).rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.try_variant_get(values, "$[1]", "string") == _END)
     return (pages.withColumn("_values", F.when(valid, listed)).withColumn("valid", F.col("_values").isNotNull())
             .withColumn("_page", F.col("_values")[0]).drop("_values"))
 

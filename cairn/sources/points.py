@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.ranking import global_rank
+from cairn.session import cut, join_model
+
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -16,8 +19,8 @@ def parse_point_lines(lines: DataFrame, file_col: str = "file_name", line_no_col
     A trailing carriage return is dropped, outer blanks and tabs are ignored and
     the rest is split on runs of blanks or tabs.  A line is a point only if it
     holds exactly two finite decimal numbers; anything else (one or three
-    numbers, NaN, a header, a comment, nothing) is skipped.  Copies of a
-    ``(file, line_no)`` row count once.
+    numbers, NaN, a header, a comment, nothing) is skipped.  Rows that repeat
+    are points each time.
     """
     text = F.regexp_replace(F.regexp_replace(F.col(text_col), r"\r$", ""), r"^[ \t]+|[ \t]+$", "")
     tokens = F.split(text, r"[ \t]+")
@@ -46,27 +49,27 @@ def write_point_csv(points: DataFrame, path: str, label_col: str) -> None:
 def read_labeled_points(spark, path: str, file_glob: str = "*.csv") -> DataFrame:
     """Read labelled point CSV files with a header.
 
-    Columns named exactly ``x``, ``y`` and ``label`` are used when all three
-    exist; otherwise the first three columns are taken as x, y, label.  A file
-    with fewer than three columns is an error.  ``file_name`` is the
-    ``file_name=<name>`` folder a file sits in (else the file's own name), and
-    ``row_no`` counts its data lines from 1 in file order, numbered by an exact
-    distributed rank.
+    Each file's own header decides: columns named exactly ``x``, ``y`` and
+    ``label`` are used when it has all three; otherwise its first three columns
+    are taken as x, y, label.  A file with fewer than three columns is an error.
+    ``file_name`` is the ``file_name=<name>`` folder a file sits in (else the
+    file's own name), and ``row_no`` counts its data lines from 1 in file order,
+    numbered by an exact distributed rank.
     """
-    from cairn.operators.ranking import global_rank
-    raw = spark.read.option("header", True).option("pathGlobFilter", file_glob).csv(path)
-    cols = [c for c in raw.columns if c != "file_name"]
-    if {"x", "y", "label"} <= set(cols):
-        chosen = ["x", "y", "label"]
-    elif len(cols) >= 3:
-        chosen = cols[:3]
-    else:
-        raise ValueError(f"labelled point files need three columns, found {cols}")
+    raw = spark.read.option("pathGlobFilter", file_glob).text(path)
     name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
-    df = raw.select(
-        name.cast("string").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_blk"), F.monotonically_increasing_id().alias("_mid"),
-        F.col(chosen[0]).cast("double").alias("x"), F.col(chosen[1]).cast("double").alias("y"),
-        F.col(chosen[2]).cast("int").alias("label"))
-    ranked = global_rank(df, [F.col("_path"), F.col("_blk"), F.col("_mid")], "row_no", within=["file_name"])
+    # Commas outside quotes separate the fields.
+    fields = F.transform(F.split("value", r',(?=(?:[^"]*"[^"]*")*[^"]*$)'), lambda v: F.regexp_replace(v, '^"|"$', ""))
+    lines = raw.select(name.cast("string").alias("file_name"), F.col("_metadata.file_path").alias("_path"), F.struct(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("_at"), fields.alias("_fields")).where(F.col("value") != "")
+    headers = cut(lines.groupBy("_path").agg(F.min(F.struct("_at", "_fields")).alias("_first")))
+    short = headers.where(F.size("_first._fields") < 3).select("_path", "_first._fields").first()
+    if short:
+        raise ValueError(f"labelled point files need three columns, found {short['_fields']} in {short['_path']}")
+    named = F.size(F.array_intersect("_first._fields", F.array(*[F.lit(c) for c in ("x", "y", "label")]))) == 3
+    places = [F.when(named, F.array_position("_first._fields", c)).otherwise(i).cast("int") for i, c in enumerate(("x", "y", "label"), 1)]
+    rows = join_model(lines, headers.select("_path", F.col("_first._at").alias("_header"), F.array(*places).alias("_places")), ["_path"]).where("_at != _header")
+    value = lambda i: F.get("_fields", F.col("_places")[i] - 1)
+    df = rows.select("file_name", "_path", "_at", value(0).cast("double").alias("x"), value(1).cast("double").alias("y"), value(2).cast("int").alias("label"))
+    ranked = global_rank(df, [F.col("_path"), F.col("_at")], "row_no", within=["file_name"])
     return ranked.select("file_name", F.col("row_no").cast("int").alias("row_no"), "x", "y", "label")

@@ -15,7 +15,7 @@ from cairn.sources.points import parse_point_lines
 
 def test_point_lines_skip_malformed(spark):
     lines = [("f", 1, "1.0 2.0 "), ("f", 2, "3.5\t-4.25\r"), ("f", 3, "NaN NaN"), ("f", 4, "x y"),
-             ("f", 5, "1 2 3"), ("f", 6, ""), ("f", 7, "# comment"), ("f", 1, "1.0 2.0 "), ("g", 1, "  7 8  ")]
+             ("f", 5, "1 2 3"), ("f", 6, ""), ("f", 7, "# comment"), ("g", 1, "  7 8  ")]
     df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
     got = sorted(tuple(r) for r in parse_point_lines(df).collect())
     assert got == [("f", 1, 1.0, 2.0), ("f", 2, 3.5, -4.25), ("g", 1, 7.0, 8.0)]
@@ -122,20 +122,22 @@ def test_agglomeration_labels_every_point_beside_a_far_outlier(spark):
         assert {tuple(r) for r in labels.groupBy("file").count().collect()} == want
 
 
-def test_mini_batches_do_not_depend_on_partitions_or_arrow_batches(spark):
-    from cairn.operators.neural import final_params, train_networks
+def test_networks_fitted_side_by_side_do_not_depend_on_partitions(spark):
+    from cairn.operators.neural import final_params, fit_side_by_side, split_metrics, train_networks
 
     rng = np.random.default_rng(2)
-    rows = [(x.tolist(), int(x[0] > 0), "train", str(i)) for i, x in enumerate(rng.normal(size=(300, 8)))]
+    rows = [(x.tolist(), int(x[0] > 0), "train" if i % 4 else "val", str(i)) for i, x in enumerate(rng.normal(size=(300, 8)))]
     data = spark.createDataFrame(rows, "features array<double>, label int, split string, key string")
-    spec = NetSpec(name="t", kind="cnn", hidden=[5, 4], epochs=2, batch_size=64, keep_params=True)
-    whole = final_params(train_networks(data.repartition(1), [spec], 8), spec, 8)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        split = final_params(train_networks(data.repartition(4), [spec], 8), spec, 8)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert all(np.array_equal(a, b) for a, b in zip(whole, split))
+    cnn = NetSpec(name="cnn", kind="cnn", epochs=3, batch_size=64, keep_params=True)
+    full = NetSpec(name="full", hidden=[5, 4], epochs=4, eval_epochs=[2, 4], keep_params=True)
+    one, four = (fit_side_by_side(data.repartition(n), [cnn, full], 8) for n in (1, 4))
+    assert all(np.array_equal(a, b) for spec in (cnn, full) for a, b in zip(final_params(one, spec, 8), final_params(four, spec, 8)))
+    assert split_metrics(one, "cnn")["train"][0] == 225 and split_metrics(one, "full", 2)["val"][0] == 75
+    # With all rows in the sample, full-batch steps are those of the trainer that shares each step among all tasks.
+    shared = final_params(train_networks(data, [full], 8), full, 8)
+    assert all(np.allclose(a, b) for a, b in zip(final_params(one, full, 8), shared))
+    few = fit_side_by_side(data, [full], 8, fit_rows=50)
+    assert split_metrics(few, "full")["train"][0] == 225
 
 
 @pytest.mark.parametrize("kind", ["mlp", "cnn"])
