@@ -6,7 +6,7 @@ that follows itself becomes a repeated group, what only some pages hold becomes
 an optional group, and texts that differ become slots.  The slots show which
 region of these pages carries their own text; that region is then read from every
 page, without the parts that are menus, notices, adverts and the like, and without
-texts that most pages hold in the same place.
+what most pages hold in the same place before or after their own text.
 
 Tasks align the pages they hold and their wrappers are merged in rounds, so no
 task needs all pages of a host.
@@ -56,19 +56,31 @@ BESIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner pro
     modal overlay newsletter subscribe subscription signup login search share sharing social related recommended comment comments
     disqus reply replies respond discussion copyright legal disclaimer complementary contentinfo tags toolbar skip""".split())
 CONTENT_TAGS = {"article", "main"}
+PAGE_TAGS = {"html", "body"}
 OUTER_TAGS = {"html", "body", "article", "main", "section", "div", "nav", "header", "footer", "aside"}
 
 
 def _key(tag: str, attributes: str) -> str:
-    """A section's tag with the words of its class, id and role, such as ``div.post.body``."""
-    words = [w for _, value in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(
-        r"([a-z])([A-Z])", r"\1 \2", value).lower()) if w] if attributes else []
-    return ".".join([tag, *words])
+    """A section's tag with the words of its class, id and role, such as ``div.post.body``.
+
+    On the page and the article themselves, names such as ``has-sidebar`` and
+    ``comments-open`` tell what else there is, so only whole names count for an
+    article and none for a page.
+    """
+    names = [] if tag in PAGE_TAGS or not attributes else [value.strip("\"'") for _, value in ATTRIBUTE.findall(attributes)]
+    if tag in CONTENT_TAGS:
+        names = [name for value in names for name in value.split() if name.isalpha()]
+    return ".".join([tag, *(w for name in names for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if w)])
 
 
-def _beside(key: str, inside: bool) -> bool:
-    """Whether a section stands beside the text; a header does unless it is ``inside`` the article."""
+def _beside(key: str, inside: bool, named: bool = True) -> bool:
+    """Whether a section stands beside the text, by its tag or, if ``named``, its words.
+
+    A header does unless it is ``inside`` the article.
+    """
     tag, *words = key.split(".")
+    if not named:
+        return tag in BESIDE_TAGS or tag == "header" and not inside
     return tag in BESIDE_TAGS or not BESIDE_WORDS.isdisjoint(words) or (not inside and (tag == "header" or "header" in words))
 
 
@@ -239,10 +251,10 @@ def text_region(wrapper: list[Item]) -> list[str]:
     return region
 
 
-def _stands_beside(path: tuple[str, ...]) -> bool:
+def _stands_beside(path: tuple[str, ...], named: bool = True) -> bool:
     inside = False
     for key in path:
-        if _beside(key, inside):
+        if _beside(key, inside, named):
             return True
         inside = inside or _is_content(key)
     return False
@@ -258,10 +270,11 @@ def structure_of(tokens: list[tuple[str, str, tuple[str, ...]]]) -> int:
     return _hash(*sorted(" ".join(path) for path in outer if all(key.split(".")[0] in OUTER_TAGS for key in path)))
 
 
-def read_blocks(tokens: list[tuple[str, str, tuple[str, ...]]]) -> list[tuple[tuple[str, ...], str]]:
+def read_blocks(tokens: list[tuple[str, str, tuple[str, ...]]], named: bool = True) -> list[tuple[tuple[str, ...], str]]:
     """Enclosing sections and text of each block that does not stand beside the text.
 
-    White space inside a block becomes one space, and character references are decoded.
+    White space inside a block becomes one space, and character references are
+    decoded.  If the sections' words leave nothing of a page, its tags alone decide.
     """
     blocks: list[tuple[tuple[str, ...], str]] = []
     pieces: list[str] = []
@@ -277,7 +290,7 @@ def read_blocks(tokens: list[tuple[str, str, tuple[str, ...]]]) -> list[tuple[tu
     for kind, value, path in tokens:
         if kind == "text":
             if path not in beside:
-                beside[path] = _stands_beside(path)
+                beside[path] = _stands_beside(path, named)
             # A button inside a paragraph leaves the paragraph's own text as it is.
             if not beside[path]:
                 current = path
@@ -287,7 +300,7 @@ def read_blocks(tokens: list[tuple[str, str, tuple[str, ...]]]) -> list[tuple[tu
         elif value.split(".")[0] in BLOCKS:
             flush()
     flush()
-    return blocks
+    return blocks if blocks or not named else read_blocks(tokens, named=False)
 
 
 def place_of(path: tuple[str, ...], block: str) -> int:
@@ -298,16 +311,17 @@ def place_of(path: tuple[str, ...], block: str) -> int:
 def main_text(page: str | list[tuple[str, str, tuple[str, ...]]], region: list[str], fixed: set[int]) -> str:
     """The text of a page's article, one line per block.
 
-    Texts whose place is in ``fixed`` belong to the template.  Of the others, those
-    in the region are read, and only marked articles where a page has them; a page
-    without the region is read whole, and so is one that holds nothing but fixed texts.
+    Blocks in the region are read, and only marked articles where a page has them; a
+    page without the region is read whole.  Blocks whose place is in ``fixed`` recur
+    on most pages.  Between the page's own blocks they are headings and phrases that
+    articles share; before and after them they belong to the template, unless the
+    page holds nothing else.
     """
-    blocks = read_blocks(list(read_tokens(page)) if isinstance(page, str) else page)
-    own = [b for b in blocks if place_of(*b) not in fixed] if fixed else blocks
-    own = own or blocks
+    own = read_blocks(list(read_tokens(page)) if isinstance(page, str) else page)
     for chosen in (lambda path: list(path[:len(region)]) == region, lambda path: any(map(_is_content, path))):
         own = [b for b in own if chosen(b[0])] or own
-    return "\n".join(block for _, block in own)
+    new = [i for i, b in enumerate(own) if place_of(*b) not in fixed] if fixed else []
+    return "\n".join(block for _, block in (own[new[0]:new[-1] + 1] if new else own))
 
 
 def host_of(url: Column) -> Column:

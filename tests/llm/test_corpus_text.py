@@ -203,3 +203,21 @@ def test_crc_folds(documents):
 
     for row in documents.select("doc_id", held_out("doc_id").alias("out")).where("doc_id is not null").collect():
         assert row["out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1)
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><p>Own text.</p><div class='sidebar'>Menu</div></body>",
+    "<body class='post comments-open'><div><p>Own text.</p></div><nav>Menu</nav></body>",
+    "<body><article class='post tag-social'><p>Own text.</p></article><div id=comments><article class=comment>Nice!</article></div></body>",
+    "<div class='with-sidebar'><div class='row'><p>Own text.</p></div><footer>Imprint</footer></div>",
+])
+def test_names_of_a_page_do_not_hide_its_text(page):
+    assert wrappers.main_text(page, [], set()) == "Own text."
+
+
+def test_headings_that_articles_share_are_kept(spark):
+    recipes = [f"<body><div><div>Good Food</div><div><h1>Dish {i}</h1><h2>Ingredients</h2><p>{i} eggs</p><h2>Method</h2><p>Boil them {i} minutes.</p></div><div>Write to us</div></div></body>" for i in range(6)]
+    pages = spark.createDataFrame([(i, f"http://recipes.example/{i}", page) for i, page in enumerate(recipes)], "page_id long, url string, html string")
+    found = wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: f"Dish {i}\nIngredients\n{i} eggs\nMethod\nBoil them {i} minutes." for i in range(6)}
