@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 # Largest number of rows a per-group model table may have before it is joined
 # by shuffle instead of broadcast.  Model tables hold a few numbers per row.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Rows are handed to Python workers in batches of about this size.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound what Spark hands to a Python worker at once by its bytes, unless the session does so already.
+
+    Spark counts rows by default, and ten thousand long texts need far more memory than as many numbers.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cairn.session import bound_batches
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (``<tables_dir>/<name>.parquet``)."""
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
