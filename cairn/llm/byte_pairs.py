@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from cairn.tables import read_table
 
 # Fragments remembered in each Python worker.  Frequent ones come early; later ones are encoded whenever they occur.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 # Texts are encoded together up to about this size.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # How byte-level BPE splits a text into words before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

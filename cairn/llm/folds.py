@@ -12,9 +12,15 @@ def held_out(doc_id: str | Column, folds: int = 3, fold: int = 1) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
+def highest_hash(rows: int, most: int) -> int:
+    """The 64-bit hash, as a signed number, up to which about ``most`` of ``rows`` rows lie."""
+    return min(most * 2 ** 64 // rows, 2 ** 64 - 1) - 2 ** 63
+
+
 def bounded_sample(rows: DataFrame, key: list[str], most: int) -> DataFrame:
-    """About ``most`` rows chosen by the hash of ``key``, or all if there are fewer; never more than ``most``."""
+    """The rows with the lowest hashes of ``key``: about ``most``, never more, or all if there are fewer."""
     n = rows.count()
     if n <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(1 << 20)) < int(most / n * (1 << 20))).limit(most)
+    place = F.xxhash64(F.lit("sample"), *key)
+    return rows.where(place <= highest_hash(n, most)).orderBy(place, *key).limit(most)

@@ -213,16 +213,23 @@ def similar_links(sets: list[np.ndarray], matches: np.ndarray) -> list[tuple[int
     first, unless others connect them already.
     """
     a, b = np.nonzero(np.triu(matches >= LEAST_MATCHES, 1))
-    order = np.argsort(-matches[a, b].astype(int), kind="stable")
+    sizes = np.array([len(s) for s in sets])
+    alike = 100 * np.minimum(sizes[a], sizes[b]) >= SIMILAR_PERCENT * np.maximum(sizes[a], sizes[b])
+    a, b = a[alike], b[alike]
+    order = np.argsort(-matches[a, b].astype(np.int16), kind="stable")
+    a, b = a[order], b[order]
     root, links = np.arange(len(sets)), []
-    for i, j in zip(a[order].tolist(), b[order].tolist()):
-        small, large = sorted((len(sets[i]), len(sets[j])))
-        if root[i] == root[j] or 100 * small < SIMILAR_PERCENT * large:
-            continue
-        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-        if 100 * shared >= SIMILAR_PERCENT * (small + large - shared):
-            links.append((i, j))
-            root[root == root[j]] = root[i]
+    while len(a):
+        for i, j in zip(a[:BLOCK].tolist(), b[:BLOCK].tolist()):
+            if root[i] == root[j]:
+                continue
+            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes[j] - shared):
+                links.append((i, j))
+                root[root == root[j]] = root[i]
+        # Near copies are soon connected, which settles most pairs at once.
+        left = root[a[BLOCK:]] != root[b[BLOCK:]]
+        a, b = a[BLOCK:][left], b[BLOCK:][left]
     return links
 
 

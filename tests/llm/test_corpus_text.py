@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.llm import byte_pairs, language, near_duplicates, pitman_yor, quality, toxicity, wrappers
+from cairn.llm.folds import bounded_sample, highest_hash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{i % 700}" for i in range(20_000))
@@ -221,3 +222,11 @@ def test_headings_that_articles_share_are_kept(spark):
     found = wrappers.extract_text(pages, wrappers.infer_wrappers(pages)).collect()
     assert {r["page_id"]: r["text"] for r in found} == {
         i: f"Dish {i}\nIngredients\n{i} eggs\nMethod\nBoil them {i} minutes." for i in range(6)}
+
+
+def test_samples_keep_their_size_at_any_number_of_rows(spark):
+    for n in (200_001, 10 ** 9, 10 ** 14):
+        assert abs((highest_hash(n, 200_000) + 2 ** 63) / 2 ** 64 * n - 200_000) < 1
+    sample = bounded_sample(spark.range(5000), ["id"], 700)
+    assert 600 < sample.count() <= 700
+    assert sorted(sample.collect()) == sorted(bounded_sample(spark.range(5000).repartition(7), ["id"], 700).collect())
