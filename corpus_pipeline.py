@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import byte_pairs, language, mixing, near_duplicates, toxicity
-from cairn.session import scratch_path
+from cairn.session import bound_batches, scratch_path
 from cairn.tables import read_table
 
 
@@ -22,6 +22,7 @@ def _kept(docs: DataFrame, judged: DataFrame, keep: Column) -> DataFrame:
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
     """Whole rows in one column beside those that a stage needs, so that no column of the input is overwritten."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.struct(*docs.columns).alias("_row"), *columns)
 
 
@@ -51,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text again."""
+    bound_batches(spark)
     coded = byte_pairs.round_trip(docs.select("doc_id", "source", "text"), byte_pairs.default_definition(spark))
     return coded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
