@@ -11,14 +11,45 @@ from pyspark.sql import functions as F
 from cairn.operators.ranking import global_rank
 from cairn.session import uniform
 
+# Each count of ranges tells apart about 2 to this power of them.
+RANGE_BITS = 12
 
-def temporal_split(df: DataFrame, order: list, fraction: Fraction = Fraction(4, 5),
+
+def value_at(df: DataFrame, column: str, position: int) -> tuple[int | None, int]:
+    """The whole number in ``column`` at ``position`` (from 1, nulls first), and how many rows come before that number.
+
+    Counts of ever narrower ranges lead to it, so nothing is sorted or shuffled but those counts.
+    """
+    low, high, below = df.agg(F.min(column), F.max(column), F.count_if(F.col(column).isNull())).first()
+    if low is None or position <= below:
+        return None, 0
+    while low < high:
+        bits = max((high - low).bit_length() - RANGE_BITS, 0)
+        counts = df.where(F.col(column).between(low, high)).groupBy(
+            F.shiftright(F.col(column).cast("long") - F.lit(low), bits).alias("range")).agg(F.count(F.lit(1)).alias("n"))
+        for r in sorted(counts.collect()):
+            if below + r["n"] >= position:
+                low, high = low + (r["range"] << bits), min(high, low + (r["range"] + 1 << bits) - 1)
+                break
+            below += r["n"]
+    return low, below
+
+
+def temporal_split(df: DataFrame, order: list[str], fraction: Fraction = Fraction(4, 5),
                    first: str = "train", rest: str = "val") -> DataFrame:
-    """The first ``floor(fraction * n)`` rows in ``order`` get ``first``, the others ``rest``."""
-    n = df.count()
-    cut = floor(fraction * n)
-    ranked = global_rank(df, order, "_rank")
-    return ranked.withColumn("split", F.when(F.col("_rank") <= cut, F.lit(first)).otherwise(F.lit(rest))).drop("_rank")
+    """The first ``floor(fraction * n)`` rows in ``order`` (nulls first) get ``first``, the others ``rest``.
+
+    ``order`` begins with a time as a whole number.  Only rows at the very time of
+    the cut are ranked; all others are told apart by their time alone.
+    """
+    size = floor(fraction * df.count())
+    time, (cut_at, before) = F.col(order[0]), value_at(df, order[0], size)
+    tied = time.eqNullSafe(F.lit(cut_at))
+    ranked = global_rank(df.where(tied), [F.col(c).asc_nulls_first() for c in order[1:]], "_rank")
+    early = F.lit(False) if cut_at is None else time.isNull() | (time < cut_at)
+    name = lambda chosen: F.when(chosen, F.lit(first)).otherwise(F.lit(rest))
+    return df.where(~tied).withColumn("split", name(early)).unionByName(
+        ranked.withColumn("split", name(F.col("_rank") <= size - before)).drop("_rank"))
 
 
 def random_holdout(df: DataFrame, key_cols: list[str], seed: int, test_fraction: Fraction = Fraction(1, 5)) -> DataFrame:
