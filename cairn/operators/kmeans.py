@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from cairn.session import BROADCAST_ROW_LIMIT, cut, join_model, uniform
 
+# Relative difference between two sums of the same numbers, added in different orders.
+SUM_ROUNDING = 1e-12
+
 
 def _pivot_centroids(centroids: DataFrame, group_cols: list[str], coords: list[str], k: int) -> DataFrame:
     aggs = [F.max(F.when(F.col("cluster") == i, F.col(c))).alias(f"_c{i}_{c}")
@@ -68,12 +71,17 @@ def lloyd_update(assigned: DataFrame, centroids: DataFrame, group_cols: list[str
         *[F.coalesce(F.col(f"_m_{c}"), F.col(c)).alias(c) for c in coords])
 
 
+def _moved(new: Column, old: Column) -> Column:
+    """Whether a mean changed by more than adding the same numbers in another order can change it."""
+    return F.abs(new - old) > SUM_ROUNDING * F.greatest(F.abs(new), F.abs(old))
+
+
 def run_lloyd(points: DataFrame, centroids: DataFrame, group_cols: list[str], coords: list[str], k: int,
               max_iter: int, until_stable: bool) -> DataFrame:
     """Lloyd iterations from ``centroids`` (group_cols, cluster, coords); returns the final centroids.
 
-    With ``until_stable`` the loop ends once no centroid of any group moves
-    (equal centroids give equal assignments, so labels are then stable too).
+    With ``until_stable`` the loop ends once no label changes, which shows in
+    centroids that move by no more than the rounding of their sums.
     """
     joiner = CentroidJoiner(points, group_cols)
     cents = cut(centroids.select(*group_cols, "cluster", *coords))
@@ -82,7 +90,7 @@ def run_lloyd(points: DataFrame, centroids: DataFrame, group_cols: list[str], co
         new = cut(lloyd_update(assigned, cents, group_cols, coords).select(*group_cols, "cluster", *coords))
         if until_stable:
             moved = new.alias("n").join(cents.alias("o"), on=group_cols + ["cluster"]).where(
-                reduce(lambda a, b: a | b, [~F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in coords])
+                reduce(lambda a, b: a | b, [_moved(F.col(f"n.{c}"), F.col(f"o.{c}")) for c in coords])
             ).limit(1).count()
             cents = new
             if moved == 0:
