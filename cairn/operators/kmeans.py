@@ -1,6 +1,8 @@
-"""k-means per group (for example per point file), as DataFrame iterations.
+"""k-means per group (for example per point file).
 
-Points never leave their partitions: each step joins the group's centroids
+A group of up to ``WHOLE_ROWS`` points takes all its steps inside one task.
+Larger groups are iterated as DataFrames, with the same starts and steps, and
+their points never leave their partitions: each step joins the group's centroids
 (k rows per group, pivoted to one wide row) to the points, picks the nearest
 centroid with unrolled built-in expressions, and aggregates member sums with a
 map-side partial aggregate.  Only the centroid table, a few numbers per group,
@@ -10,10 +12,14 @@ is rewritten each step, in the checkpoint folder, so lineage stays short.
 from __future__ import annotations
 
 from functools import reduce
+from hashlib import md5
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.whole_groups import WHOLE_ROWS, deal, split_by_size
 from cairn.session import BROADCAST_ROW_LIMIT, cut, join_model, uniform
 
 # Relative difference between two sums of the same numbers, added in different orders.
@@ -165,35 +171,139 @@ def within_sse(labelled: DataFrame, group_cols: list[str], coords: list[str]) ->
     return j.groupBy(*group_cols).agg(F.sum(sq).alias("sse"))
 
 
+# ----------------------------------------------------------------------------- groups held by one task
+
+def _draws(*parts: object, ids: list[str] | None = None, last: object = None) -> np.ndarray:
+    """What :func:`cairn.session.uniform` draws from ``parts``, each id and ``last``."""
+    head = "|".join(map(str, parts))
+    texts = [head] if ids is None else [f"{head}|{i}|{last}" for i in ids]
+    # The first 13 hexadecimal digits of the digest.
+    return (np.array([int.from_bytes(md5(t.encode()).digest()[:7], "big") >> 4 for t in texts], dtype=float) + 0.5) / 2.0 ** 52
+
+
+def _squares(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distances, one row for each centroid; ``x`` has a row for each coordinate."""
+    return reduce(np.add, [(c - m[:, None]) ** 2 for c, m in zip(x, centroids.T)])
+
+
+def _plus_plus(x: np.ndarray, ids: list[str], name: tuple, k: int) -> np.ndarray:
+    """The start of :func:`plus_plus_start` for one group."""
+    chosen = x[:, [np.argmin(_draws(*name, ids=ids, last=0))]].T
+    nearest = _squares(x, chosen)[0]
+    for s in range(1, k):
+        away = nearest > 0
+        if not away.any():
+            break
+        race = np.full(len(away), np.inf)
+        race[away] = -np.log(_draws(*name, ids=ids, last=s)[away]) / nearest[away]
+        added = x[:, [np.argmin(race)]].T
+        chosen = np.concatenate([chosen, added])
+        nearest = np.minimum(nearest, _squares(x, added)[0])
+    return chosen
+
+
+def _means(x: np.ndarray, cluster: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Each cluster's mean; an empty cluster keeps its centroid."""
+    sizes = np.bincount(cluster, minlength=len(centroids))
+    sums = np.stack([np.bincount(cluster, c, len(centroids)) for c in x], axis=1)
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
+
+
+def _lloyd(x: np.ndarray, centroids: np.ndarray, max_iter: int, until_stable: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The steps of :func:`run_lloyd` for one group; returns each point's cluster and its distance."""
+    for _ in range(max_iter):
+        new = _means(x, np.sqrt(_squares(x, centroids)).argmin(axis=0), centroids)
+        moved = np.abs(new - centroids) > SUM_ROUNDING * np.maximum(np.abs(new), np.abs(centroids))
+        centroids = new
+        if until_stable and not moved.any():
+            break
+    distances = np.sqrt(_squares(x, centroids))
+    return distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)
+
+
+def _in_tasks(points: DataFrame, group_cols: list[str], id_col: str, added: dict[str, Column], work, columns: str) -> DataFrame:
+    """Apply ``work`` to each whole group; it also gets the group's name and the ids as text, as ``uniform`` writes them."""
+    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    dealt = deal(points, group_cols).select("*", F.concat_ws("|", *[text(c) for c in group_cols]).alias("_name"), text(id_col).alias("_id"),
+                                            *[c.alias(n) for n, c in added.items()])
+
+    extra = ["_name", "_id", *added]
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        return work(frame).drop(columns=extra)
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema.fields)
+    return dealt.groupBy(*group_cols).applyInPandas(run, f"{fields}, {columns}")
+
+
+# ----------------------------------------------------------------------------- whole runs
+
 def kmeans(points: DataFrame, group_cols: list[str], id_col: str, coords: list[str], k: int, start: str,
-           seed: int = 42, max_iter: int = 100, until_stable: bool = True) -> DataFrame:
+           seed: int = 42, max_iter: int = 100, until_stable: bool = True, whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """k-means per group; returns the points with ``cluster`` (0..k-1) and ``dist``.
 
     ``start`` is ``box`` (uniform in the bounding box), ``sample`` (k distinct
-    points) or ``plus_plus`` (k-means++ seeding).
+    points) or ``plus_plus`` (k-means++ seeding).  Groups of more than
+    ``whole_rows`` points are spread over tasks.
     """
-    pts = points.persist()
+    if start not in ("box", "sample", "plus_plus"):
+        raise ValueError(f"unknown k-means start {start!r}")
+
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        x, name = frame[coords].to_numpy(dtype=float).T, frame["_name"].iloc[0]
+        if start == "box":
+            low, high = x.min(axis=1), x.max(axis=1)
+            share = np.array([[_draws(seed, name, cluster, c)[0] for c in coords] for cluster in range(k)])
+            first = low + share * (high - low)
+        elif start == "sample":
+            first = frame.drop_duplicates(coords).sort_values(["_draw", *coords])[coords].to_numpy(dtype=float)[:k]
+        else:
+            first = _plus_plus(x, frame["_id"].tolist(), (seed, name), k)
+        cluster, dist = _lloyd(x, first, max_iter, until_stable)
+        return frame.assign(cluster=cluster, dist=dist)
+
+    small, large = split_by_size(points, group_cols, whole_rows)
+    # Equal coordinates need equal texts, and a zero may have a sign.
+    added = {"_draw": uniform(seed, *group_cols, *[F.col(c) + F.lit(0.0) for c in coords])} if start == "sample" else {}
+    labelled = _in_tasks(small, group_cols, id_col, added, fit, "cluster int, dist double")
+    if large is None:
+        return labelled
+    pts = large.persist()
     if start == "box":
         init = box_start(pts, group_cols, coords, k, seed)
     elif start == "sample":
         init = distinct_sample_start(pts, group_cols, coords, k, seed)
-    elif start == "plus_plus":
-        init = plus_plus_start(pts, group_cols, id_col, coords, k, seed)
     else:
-        raise ValueError(f"unknown k-means start {start!r}")
+        init = plus_plus_start(pts, group_cols, id_col, coords, k, seed)
     final = run_lloyd(pts, init, group_cols, coords, k, max_iter, until_stable)
-    return label_points(pts, final, group_cols, coords, k)
+    return labelled.unionByName(label_points(pts, final, group_cols, coords, k))
 
 
 def kmeans_restarts(points: DataFrame, group_cols: list[str], id_col: str, coords: list[str], k: int,
-                    n_init: int = 10, seed: int = 42, max_iter: int = 300) -> DataFrame:
-    """``n_init`` k-means++ runs per group side by side; keep the run with the least within-cluster SSE.
+                    n_init: int = 10, seed: int = 42, max_iter: int = 300, whole_rows: int = WHOLE_ROWS) -> DataFrame:
+    """``n_init`` k-means++ runs per group; keep the run with the least within-cluster SSE.
 
-    All runs iterate together (a ``run`` column joins the group key), so the
-    restarts cost one pass per step, not one per run.  Returns the points with
-    ``cluster`` and the winning ``sse``.
+    Returns the points with ``cluster``, ``dist`` and the winning ``sse``.  Groups
+    of more than ``whole_rows`` points are spread over tasks; all their runs iterate
+    together (a ``run`` column joins the group key), so the restarts cost one pass
+    per step, not one per run.
     """
-    runs = points.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1)))).persist()
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        x, name, ids = frame[coords].to_numpy(dtype=float).T, frame["_name"].iloc[0], frame["_id"].tolist()
+        best = None
+        for run in range(n_init):
+            cluster, dist = _lloyd(x, _plus_plus(x, ids, (seed, name, run), k), max_iter, True)
+            means = _means(x, cluster, np.zeros((k, len(x))))
+            sse = float(((x - means[cluster].T) ** 2).sum())
+            if best is None or sse < best[0]:
+                best = sse, cluster, dist
+        return frame.assign(cluster=best[1], dist=best[2], sse=best[0])
+
+    small, large = split_by_size(points, group_cols, whole_rows)
+    kept = _in_tasks(small, group_cols, id_col, {}, fit, "cluster int, dist double, sse double")
+    if large is None:
+        return kept
+    runs = large.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1)))).persist()
     g = group_cols + ["run"]
     init = plus_plus_start(runs, g, id_col, coords, k, seed)
     final = run_lloyd(runs, init, g, coords, k, max_iter, until_stable=True)
@@ -201,4 +311,4 @@ def kmeans_restarts(points: DataFrame, group_cols: list[str], id_col: str, coord
     sse = within_sse(labelled, g, coords)
     best = sse.groupBy(*group_cols).agg(F.min_by(F.struct("run", "sse"), F.struct("sse", "run")).alias("_b")).select(
         *group_cols, F.col("_b.run").alias("run"), F.col("_b.sse").alias("sse"))
-    return join_model(labelled, best, on=g).drop("run")
+    return kept.unionByName(join_model(labelled, best, on=g).drop("run"))
