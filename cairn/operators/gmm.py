@@ -1,10 +1,11 @@
 """Full-covariance Gaussian mixtures in two dimensions, one for each group of points, fitted by EM.
 
-The points are packed once into chunks of some thousand.  A round joins each
-group's mixture to its chunks; a task weighs a whole chunk at a time and hands on
-six sums for each component, which are added up for each group.  So a round moves a few numbers
-for each chunk, a large group is spread over many tasks, and a group that has
-settled takes no further part.
+The points are packed once into chunks of some thousand.  A group that fits into
+one chunk goes through all its rounds in the task that holds it.  For the others, a
+round joins each group's mixture to its chunks; a task weighs a whole chunk at a time
+and hands on six sums for each component, which are added up for each group.  So a round
+moves a few numbers for each chunk, a large group is spread over many tasks, and a group
+that has settled takes no further part.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.whole_groups import deal
 from cairn.session import BROADCAST_ROW_LIMIT, scratch_path, uniform
 
 RIDGE = 1e-6
@@ -33,11 +35,12 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
 
 
 def pack_points(points: DataFrame, group: str, id_column: str) -> DataFrame:
-    """``group`` and the arrays ``id``, ``x`` and ``y`` of at most about ``CHUNK_POINTS`` of its points in each row."""
+    """``group``, its number of ``chunks``, and the arrays ``id``, ``x`` and ``y`` of at most about ``CHUNK_POINTS`` of its points in each row."""
     sizes = points.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / CHUNK_POINTS).alias("_chunks"))
     chunk = F.pmod(F.xxhash64(id_column), F.col("_chunks"))
-    packed = points.join(sizes, group).groupBy(group, chunk.alias("_chunk")).agg(F.collect_list(F.struct(F.col(id_column).alias("id"), "x", "y")).alias("p"))
-    return packed.select(group, "p.id", "p.x", "p.y")
+    packed = points.join(sizes, group).groupBy(group, F.col("_chunks").alias("chunks"), chunk.alias("_chunk")).agg(
+        F.collect_list(F.struct(F.col(id_column).alias("id"), "x", "y")).alias("p"))
+    return packed.select(group, "chunks", "p.id", "p.x", "p.y")
 
 
 def start_mixtures(points: DataFrame, group: str, k: int, order: list[Column]) -> DataFrame:
@@ -82,6 +85,16 @@ def move_mixture(mixture: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.where(n[:, None] > 1e-290, moved, np.concatenate([weight[:, None], mixture[:, 1:]], axis=1))
 
 
+def settle(x: np.ndarray, y: np.ndarray, mixture: np.ndarray, most_rounds: int, tolerance: float) -> tuple[np.ndarray, int, float]:
+    """All rounds of EM over one chunk; returns the mixture, the number of rounds and the log-likelihood."""
+    rounds, before = 0, np.nan
+    while True:
+        sums, now = weigh_points(x, y, mixture)
+        if abs(now - before) < tolerance or rounds >= most_rounds:
+            return mixture, rounds, now
+        mixture, before, rounds = move_mixture(mixture, sums), now, rounds + 1
+
+
 def fit_mixtures(chunks: DataFrame, group: str, start: DataFrame, k: int, most_rounds: int = 100, tolerance: float = 1e-4) -> DataFrame:
     """Run EM from ``start``; returns ``group``, ``mixture``, ``rounds`` and ``log_likelihood``.
 
@@ -92,7 +105,19 @@ def fit_mixtures(chunks: DataFrame, group: str, start: DataFrame, k: int, most_r
     spark, done = chunks.sparkSession, scratch_path(chunks.sparkSession, "mixtures")
     name = chunks.schema[group].dataType.simpleString()
     state = f"`{group}` {name}, mixture array<double>, before double, rounds int, settled boolean"
-    active = _written(start.select(group, "mixture", F.lit(None).cast("double").alias("before"), F.lit(0).alias("rounds"), F.lit(False).alias("settled")), "mixture-start")
+    starts = _written(start.select(group, "mixture"), "mixture-start")
+
+    def settle_whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = [settle(x, y, m.reshape(k, 6), most_rounds, tolerance) for x, y, m in zip(frame["x"], frame["y"], frame["mixture"])]
+            yield pd.DataFrame({group: frame[group], "mixture": [m.ravel() for m, _, _ in rows], "rounds": [r for _, r, _ in rows], "log_likelihood": [ll for _, _, ll in rows]})
+
+    deal(chunks.where("chunks = 1").select(group, "x", "y").join(starts, group), [group]).mapInPandas(
+        settle_whole, f"`{group}` {name}, mixture array<double>, rounds int, log_likelihood double").write.parquet(f"{done}/ended=-1")
+    spread = starts.join(chunks.where("chunks > 1").select(group).distinct(), group)
+    active = _written(spread.select(group, "mixture", F.lit(None).cast("double").alias("before"), F.lit(0).alias("rounds"), F.lit(False).alias("settled")), "mixture-spread")
+    if not active.limit(1).count():
+        return spark.read.parquet(done).drop("ended")
     side = F.broadcast if active.count() <= BROADCAST_ROW_LIMIT // 10 else lambda table: table
 
     def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
