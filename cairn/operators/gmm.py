@@ -58,10 +58,10 @@ def start_mixtures(points: DataFrame, group: str, k: int, order: list[Column]) -
 
 
 def log_densities(x: np.ndarray, y: np.ndarray, mixture: np.ndarray) -> np.ndarray:
-    """The logarithm of each component's weight times its density, one row for each point."""
-    weight, mx, my, xx, xy, yy = mixture.T
+    """The logarithm of each component's weight times its density, one row for each component."""
+    weight, mx, my, xx, xy, yy = mixture.T[:, :, None]
     det = xx * yy - xy * xy
-    dx, dy = x[:, None] - mx, y[:, None] - my
+    dx, dy = x - mx, y - my
     with np.errstate(divide="ignore"):
         return np.log(weight) - np.log(2 * np.pi) - 0.5 * np.log(det) - 0.5 * (dx * dx * yy - 2 * dx * dy * xy + dy * dy * xx) / det
 
@@ -69,11 +69,13 @@ def log_densities(x: np.ndarray, y: np.ndarray, mixture: np.ndarray) -> np.ndarr
 def weigh_points(x: np.ndarray, y: np.ndarray, mixture: np.ndarray) -> tuple[np.ndarray, float]:
     """Each component's share of the points and its weighted first and second moments about its mean; the log-likelihood."""
     logs = log_densities(x, y, mixture)
-    top = logs.max(axis=1, keepdims=True)
-    total = top + np.log(np.exp(logs - top).sum(axis=1, keepdims=True))
-    shares = np.exp(logs - total)
-    dx, dy = x[:, None] - mixture[:, 1], y[:, None] - mixture[:, 2]
-    return np.stack([(shares * m).sum(axis=0) for m in (1, dx, dy, dx * dx, dx * dy, dy * dy)], axis=1), float(total.sum())
+    top = logs.max(axis=0)
+    shares = np.exp(logs - top)
+    total = shares.sum(axis=0)
+    shares /= total
+    dx, dy = x - mixture[:, 1:2], y - mixture[:, 2:3]
+    sx, sy = shares * dx, shares * dy
+    return np.stack([m.sum(axis=1) for m in (shares, sx, sy, sx * dx, sx * dy, sy * dy)], axis=1), float((top + np.log(total)).sum())
 
 
 def move_mixture(mixture: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -157,7 +159,7 @@ def label_points(chunks: DataFrame, group: str, mixtures: DataFrame, k: int) ->
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for own, ids, x, y, mixture in zip(frame[group], frame["id"], frame["x"], frame["y"], frame["mixture"]):
-                yield pd.DataFrame({group: own, "id": ids, "cluster": log_densities(x, y, mixture.reshape(k, 6)).argmax(axis=1)})
+                yield pd.DataFrame({group: own, "id": ids, "cluster": log_densities(x, y, mixture.reshape(k, 6)).argmax(axis=0)})
 
     name, id_name = chunks.schema[group].dataType.simpleString(), chunks.schema["id"].dataType.elementType.simpleString()
     return chunks.join(mixtures.select(group, "mixture"), group).mapInPandas(label, f"`{group}` {name}, id {id_name}, cluster int")
